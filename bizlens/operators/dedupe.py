@@ -1,0 +1,22 @@
+"""Removing repeated rows.
+
+``dropDuplicates(keys)`` plans as a hash aggregate with a map-side partial
+step, so a key repeated a million times is collapsed inside each map task
+before anything is shuffled.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+
+def one_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key value, for tables whose rows equal in the key are copies."""
+    return df.dropDuplicates(list(keys))
+
+
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """Identical rows counted once."""
+    return df.distinct()
