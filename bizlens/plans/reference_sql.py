@@ -4,7 +4,7 @@ Each ``sql/<query>.sql`` file states one query's result over views named
 after the raw collections (business, users, review, tip, photo, checkin).
 They are written for DuckDB and serve as independent checks of the Spark
 plans: the test suite runs both and compares the rows.  Placeholders such as
-``{typed_business}`` expand to the typed-table conversions in ``sql/``.
+``{typed_business}`` expand to other statements in ``sql/``.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 import re
 from importlib import resources
 
-_PLACEHOLDER = re.compile(r"\{(typed_[a-z]+)\}")
+_PLACEHOLDER = re.compile(r"\{([a-z_]+)\}")
 
 
 def _raw(name: str) -> str:
