@@ -71,3 +71,49 @@ def register_views(frames: Mapping[str, DataFrame]) -> None:
 def sql_query(spark: SparkSession, text: str, args: Mapping[str, object] | None = None) -> DataFrame:
     """Run SQL over the catalog and registered views; ``args`` bind named markers."""
     return spark.sql(text, args=dict(args) if args else None)
+
+
+def replace_table(df: DataFrame, name: str, versions_root: str) -> str:
+    """Replace ``name``'s rows by writing ``df`` to a new folder, then pointing
+    the table at it.  Readers see the old or the new rows, never a partial
+    write, and ``df`` may read ``name`` itself.  Returns the new folder."""
+    import uuid
+
+    spark = df.sparkSession
+    target = f"{versions_root.rstrip('/')}/v-{uuid.uuid4().hex}"
+    conform_schema(df, table_schema(spark, name)).write.parquet(target)
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{target}'")
+    spark.catalog.refreshTable(name)
+    return target
+
+
+def create_partitioned_table(
+    spark: SparkSession, name: str, schema: T.StructType, partition_col: str
+) -> bool:
+    """Create an empty Parquet table partitioned by ``partition_col`` (a string
+    column appended to ``schema``) unless it exists.  True if created."""
+    if spark.catalog.tableExists(name):
+        return False
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    spark.sql(
+        f"CREATE TABLE {name} ({cols}, `{partition_col}` string) USING parquet "
+        f"PARTITIONED BY (`{partition_col}`)"
+    )
+    return True
+
+
+def overwrite_partitions(df: DataFrame, name: str) -> None:
+    """Replace exactly the partitions ``df`` has rows for; others stay.  Writing the
+    same rows twice leaves the same table, so a retried step never duplicates."""
+    spark = df.sparkSession
+    schema = table_schema(spark, name)
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, "dynamic")
+    try:
+        conform_schema(df, schema).write.insertInto(name, overwrite=True)
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
