@@ -22,7 +22,7 @@ def _raw(name: str) -> str:
 def available() -> list[str]:
     return sorted(
         p.name[:-4] for p in resources.files("bizlens.plans.sql").iterdir()
-        if p.name.endswith(".sql") and not p.name.startswith("typed_")
+        if p.name.endswith(".sql") and not p.name.startswith(("typed_", "_"))
     )
 
 
