@@ -80,8 +80,18 @@ def read_lines(spark: SparkSession, root: str, paths: list[str] | None = None,
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("fp"),
         F.col("_metadata.file_block_start").alias("bs"),
-        F.monotonically_increasing_id().alias("mid"),
     )
+    return number_lines(rows, root)
+
+
+def number_lines(rows: DataFrame, root: str) -> DataFrame:
+    """(file_name, line_no, line) from text-source rows (line, fp, bs) in scan order.
+
+    ``fp`` and ``bs`` are the file path and split start from ``_metadata``.
+    Must be applied to a batch plan straight over the scan, so that each
+    split's rows are still contiguous and in order within their partition.
+    """
+    rows = rows.select("line", "fp", "bs", F.monotonically_increasing_id().alias("mid"))
     splits = rows.groupBy("fp", "bs").agg(F.count(F.lit(1)).alias("n"), F.min("mid").alias("m0"))
     before = Window.partitionBy("fp").orderBy("bs").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("offset", F.coalesce(F.sum("n").over(before), F.lit(0)))
