@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizlens.functions.dates import day_of, seconds_between, time_of
 from bizlens.functions.users import elite_years
+from bizlens.operators.timeline import month_bucket, timeline_scan
 from bizlens.plans.ratings import distinct_reviews
 from bizlens.sources.raw import read_raw
 
@@ -72,19 +73,20 @@ def run_user_cohort_activity(spark: SparkSession, folder: str) -> DataFrame:
 
 def review_gaps_by_user(review: DataFrame) -> DataFrame:
     """Each timed review with its position in the user's history and the gap, in
-    days, since the user's previous review."""
+    days, since the user's previous review (bucketed by month, see
+    ``timeline_scan``, so a prolific user is never sorted by one task)."""
     r = (
         distinct_reviews(review, "user_id", "date")
         .select("user_id", "review_id", time_of("date").alias("ts"))
         .where(F.col("ts").isNotNull() & F.col("user_id").isNotNull())
+        .withColumn("bucket", month_bucket(F.col("ts")))
     )
-    w = Window.partitionBy("user_id").orderBy("ts", "review_id")
-    prev_ts = F.lag("ts").over(w)
-    return r.select(
+    s = timeline_scan(r, ["user_id"], ["ts", "review_id"], "bucket", lags=["review_id", "ts"])
+    return s.select(
         "user_id", "review_id", "ts",
-        F.row_number().over(w).cast("int").alias("review_number"),
-        F.lag("review_id").over(w).alias("prev_review_id"),
-        (seconds_between(F.col("ts"), prev_ts) / 86400.0).alias("gap_days"),
+        F.col("position").cast("int").alias("review_number"),
+        F.col("prev_review_id"),
+        (seconds_between(F.col("ts"), F.col("prev_ts")) / 86400.0).alias("gap_days"),
     )
 
 
@@ -94,19 +96,27 @@ def run_review_gaps_by_user(spark: SparkSession, folder: str) -> DataFrame:
 
 def user_activity_sessions(review: DataFrame, tip: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Sessions of each user's reviews and tips, split where the silence between
-    consecutive events exceeds ``gap_minutes`` (exactly the gap continues)."""
+    consecutive events exceeds ``gap_minutes`` (exactly the gap continues).
+
+    The previous event and the running count of session starts come from a
+    month-bucketed timeline scan, so no user's history is sorted whole.
+    """
     reviews = (
         distinct_reviews(review, "user_id", "date")
         .select("user_id", time_of("date").alias("ts"), F.lit(1).alias("is_review"))
     )
     tips = tip.distinct().select("user_id", time_of("date").alias("ts"), F.lit(0).alias("is_review"))
-    ev = reviews.unionByName(tips).where(F.col("ts").isNotNull() & F.col("user_id").isNotNull())
-    w = Window.partitionBy("user_id").orderBy("ts")
-    gap = seconds_between(F.col("ts"), F.lag("ts").over(w))
-    starts = ev.withColumn("new", F.when(gap.isNull() | (gap > gap_minutes * 60), 1).otherwise(0))
-    sessions = starts.withColumn(
-        "session", F.sum("new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return sessions.groupBy("user_id", "session").agg(
+    ev = (
+        reviews.unionByName(tips).where(F.col("ts").isNotNull() & F.col("user_id").isNotNull())
+        .withColumn("eid", F.xxhash64("user_id", "ts", "is_review"))
+        .withColumn("bucket", month_bucket(F.col("ts")))
+    )
+    prev = timeline_scan(ev, ["user_id"], ["ts", "eid"], "bucket", lags=["ts"])
+    gap = seconds_between(F.col("ts"), F.col("prev_ts"))
+    starts = prev.withColumn("new", F.when(gap.isNull() | (gap > gap_minutes * 60), 1).otherwise(0)) \
+        .select("user_id", "ts", "eid", "bucket", "is_review", "new")
+    numbered = timeline_scan(starts, ["user_id"], ["ts", "eid"], "bucket", sums=["new"])
+    return numbered.groupBy("user_id", F.col("new_cum").alias("session")).agg(
         F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
         F.count(F.lit(1)).alias("events"),
         F.sum("is_review").cast("bigint").alias("reviews"),
@@ -148,9 +158,10 @@ def run_reviewers_who_tip(spark: SparkSession, folder: str) -> DataFrame:
 def tip_then_review(review: DataFrame, tip: DataFrame) -> DataFrame:
     """Per timed review, the author's latest tip at the same business at or before it.
 
-    An as-of join written as one ordered pass: tips and reviews of a
+    An as-of join written as one ordered scan: tips and reviews of a
     (user, business) pair are merged in time order (tips first on ties), and
-    each review reads the running tip count and latest tip time.
+    each review reads the running tip count and latest tip time, from a
+    month-bucketed timeline scan so no pair is ever sorted whole.
     """
     keys_ok = F.col("user_id").isNotNull() & F.col("business_id").isNotNull() & F.col("ts").isNotNull()
     reviews = (
@@ -165,17 +176,20 @@ def tip_then_review(review: DataFrame, tip: DataFrame) -> DataFrame:
                 time_of("date").alias("ts"), F.lit(0).alias("kind"))
         .where(keys_ok)
     )
-    w = (Window.partitionBy("user_id", "business_id").orderBy("ts", "kind")
-         .rowsBetween(Window.unboundedPreceding, 0))
-    merged = reviews.unionByName(tips).select(
-        "*",
-        F.sum(1 - F.col("kind")).over(w).alias("tips_before"),
-        F.max(F.when(F.col("kind") == 0, F.col("ts"))).over(w).alias("last_tip_ts"),
+    ev = (
+        reviews.unionByName(tips)
+        .withColumn("is_tip", 1 - F.col("kind"))
+        .withColumn("tip_ts", F.when(F.col("kind") == 0, F.col("ts")))
+        .withColumn("eid", F.xxhash64("review_id", "ts"))
+        .withColumn("bucket", month_bucket(F.col("ts")))
     )
+    merged = timeline_scan(ev, ["user_id", "business_id"], ["ts", "kind", "eid"], "bucket",
+                           sums=["is_tip"], maxes=["tip_ts"])
     return merged.where(F.col("kind") == 1).select(
-        "review_id", "user_id", "business_id", F.col("ts").alias("review_ts"), "last_tip_ts",
-        F.col("tips_before").cast("bigint"),
-        (seconds_between(F.col("ts"), F.col("last_tip_ts")) / 3600.0).alias("hours_between"),
+        "review_id", "user_id", "business_id", F.col("ts").alias("review_ts"),
+        F.col("tip_ts_cummax").alias("last_tip_ts"),
+        F.col("is_tip_cum").cast("bigint").alias("tips_before"),
+        (seconds_between(F.col("ts"), F.col("tip_ts_cummax")) / 3600.0).alias("hours_between"),
     )
 
 
