@@ -15,6 +15,7 @@ key repeated many times never gathers in one task.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -29,6 +30,7 @@ from bizlens.sources.tables import (
     replace_table,
 )
 from bizlens.specs import BUSINESS, BY_STEM, ENTITIES, REVIEW, TIP, USERS, TableSpec
+from bizlens.workspace import shared_root
 
 QUARANTINE_SCHEMA = "file_name string, line_no bigint, stem string, reason string, line string"
 ORDER = ("file_name", "line_no")
@@ -141,14 +143,20 @@ def ingest_landing_folder(
     """
     manifest = landing_manifest(spark, root)
     stems = {r.stem for r in manifest.select("stem").distinct().collect()}
-    lines = read_lines(spark, root)
+    # One pass over the landing files: every non-blank line, staged by stem, so
+    # each entity load then reads only its own stem's files from the stage.
+    staged = f"{shared_root(spark)}/ingest-stage-{uuid.uuid4().hex[:12]}"
+    nonblank = with_stem(read_lines(spark, root)).where(~is_blank(F.col("line")))
+    nonblank.write.partitionBy("stem").parquet(staged)
+    lines = spark.read.parquet(staged)
     for spec in ENTITIES.values():
         name = table_name(spec.table)
         create_table(spark, name, spec.typed_schema, spec.description)
         if spec.stem in stems:
-            rows = entity_lines(lines, spec).select(*spec.raw_schema.fieldNames())
+            rows = entity_lines(lines.where(F.col("stem") == spec.stem).drop("stem"), spec) \
+                .select(*spec.raw_schema.fieldNames())
             overwrite_table(CONVERTERS[spec.table](rows), name)
-    counts = lines.where(~is_blank(F.col("line"))).groupBy("file_name").agg(F.count(F.lit(1)).alias("n"))
+    counts = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("n"))
     route = F.create_map(*[x for s, spec in BY_STEM.items() for x in (F.lit(s), F.lit(spec.table))])
     target = F.element_at(route, F.col("stem"))
     report = manifest.join(counts, manifest.path == counts.file_name, "left")
