@@ -105,3 +105,13 @@ def test_business_activity_product_and_padding(spark):
     assert by_business == {"b1": 12, "b2": 2}
     padded = out.where("review_business_id = 'b2'")
     assert padded.where(F.col("tip_user_id").isNotNull() | F.col("checkin_date").isNotNull()).count() == 0
+
+
+def test_top_reviewers_keeps_ties(spark):
+    # Made-up users: two tie for the most reviews, one repeated row, one NULL count.
+    rows = [("a", "A", 9), ("b", "B", 9), ("b", "B", 9), ("c", "C", 5), ("d", "D", None)]
+    users = spark.createDataFrame(rows, "user_id string, name string, review_count bigint")
+    got = sorted(tuple(r) for r in reports.top_reviewers(users).collect())
+    assert got == [("a", "A", 9), ("b", "B", 9)]
+    empty = spark.createDataFrame([("x", "X", None)], "user_id string, name string, review_count bigint")
+    assert reports.top_reviewers(empty).count() == 0
