@@ -14,10 +14,11 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bizlens.functions.text import shingles, tokens
+from bizlens.functions.text import tokens
 from bizlens.operators.topk import top_k_per_group
 from bizlens.plans.ratings import STAR_LEVELS, distinct_reviews
 from bizlens.sources.raw import read_raw
+from bizlens.workspace import cut_lineage
 
 
 def word_counts_by_stars(review: DataFrame) -> DataFrame:
@@ -126,29 +127,41 @@ def near_duplicate_reviews(review: DataFrame, threshold: float = 0.8, bands: int
     minima of some band agree.  A pair at similarity s is missed with
     probability (1 - s**rows)**bands: 0.2% at s = 0.8 for the defaults.
     Every candidate is then checked exactly, so no returned pair is false.
+
+    Shingles are exploded to rows and the minima are plain aggregates, so the
+    hashing runs in generated code; each review's rows stay in its partition,
+    and the map-side aggregate leaves one row per review to shuffle.
     """
-    toks = tokens("text")
-    docs = (
-        distinct_reviews(review, "text").select("review_id", toks.alias("t"))
+    t = distinct_reviews(review, "text").select("review_id", tokens("text").alias("t")) \
         .where(F.size("t") >= shingle)
-        .select("review_id", shingles(F.col("t"), shingle).alias("sh"))
-    )
-    hashed = docs.select("review_id", F.transform("sh", lambda s: F.xxhash64(s)).alias("h"))
+
+    def shingle_rows(docs: DataFrame) -> DataFrame:
+        pos = docs.select("review_id", "t", F.explode(F.sequence(F.lit(1), F.size("t") - (shingle - 1))).alias("i"))
+        return pos.select("review_id", F.concat_ws(" ", *[F.element_at("t", F.col("i") + k) for k in range(shingle)])
+                          .alias("s"))
+
     n = bands * rows
-    mins = [F.array_min(F.transform("h", lambda h, i=i: F.xxhash64(F.lit(i), h))) for i in range(n)]
+    hashed = shingle_rows(t).select("review_id", F.xxhash64("s").alias("h"))
+    sig = hashed.groupBy("review_id").agg(*[F.min(F.xxhash64(F.lit(i), F.col("h"))).alias(f"m{i}") for i in range(n)])
     band_keys = F.array(*[
-        F.struct(F.lit(b).alias("band"), F.xxhash64(*mins[b * rows:(b + 1) * rows]).alias("key"))
+        F.struct(F.lit(b).alias("band"), F.xxhash64(*[F.col(f"m{i}") for i in range(b * rows, (b + 1) * rows)])
+                 .alias("key"))
         for b in range(bands)
     ])
-    buckets = hashed.select("review_id", F.explode(band_keys).alias("bk")).select("review_id", "bk.band", "bk.key")
+    buckets = cut_lineage(sig.select("review_id", F.explode(band_keys).alias("bk"))
+                          .select("review_id", "bk.band", "bk.key"))
     cand = (
         buckets.alias("x").join(buckets.alias("y"), ["band", "key"])
         .where(F.col("x.review_id") < F.col("y.review_id"))
         .select(F.col("x.review_id").alias("review_a"), F.col("y.review_id").alias("review_b"))
         .distinct()
     )
-    a = docs.select(F.col("review_id").alias("review_a"), F.col("sh").alias("sa"))
-    b = docs.select(F.col("review_id").alias("review_b"), F.col("sh").alias("sb"))
+    involved = cand.select(F.col("review_a").alias("review_id")).unionByName(
+        cand.select(F.col("review_b").alias("review_id"))).distinct()
+    sets = shingle_rows(t.join(involved, "review_id", "left_semi")).groupBy("review_id") \
+        .agg(F.collect_set("s").alias("sh"))
+    a = sets.select(F.col("review_id").alias("review_a"), F.col("sh").alias("sa"))
+    b = sets.select(F.col("review_id").alias("review_b"), F.col("sh").alias("sb"))
     scored = cand.join(a, "review_a").join(b, "review_b").select(
         "review_a", "review_b",
         (F.size(F.array_intersect("sa", "sb")) / F.size(F.array_union("sa", "sb"))).alias("jaccard"),

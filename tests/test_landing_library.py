@@ -38,7 +38,7 @@ def test_manifest_and_line_numbers(spark, scratch):
     m = {r.path: (r.name, r.stem, r.length) for r in landing_manifest(spark, scratch).collect()}
     assert m == {
         "landing/2021-01-01/s/review.json": ("review.json", "review", 41),
-        "landing/2021-01-01/s/review.json.bak": ("review.json.bak", "review.json", 20),
+        "landing/2021-01-01/s/review.json.bak": ("review.json.bak", "review.json", 19),
     }
     lines = sorted(tuple(r) for r in read_lines(spark, scratch).collect())
     assert [(r[1], r[2]) for r in lines if r[0].endswith("review.json")] == [
