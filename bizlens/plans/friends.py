@@ -177,6 +177,30 @@ def friend_pagerank(users: DataFrame, damping: float = 0.85, tol: float = 1e-13,
     return scaled(x).select(F.col("id").alias("user_id"), "rank")
 
 
+def two_hop_pairs(adj: DataFrame, per_task: int = 256, max_salts: int = 64) -> DataFrame:
+    """(a, b) with a < b, once per common neighbour w (a - w - b), from adjacency (u, v).
+
+    A user with d friends is the middle of d * d paths, all keyed by that user
+    in a plain self-join.  Here the middle vertex's first leg is split into
+    ceil(d / per_task) salted slices (at most ``max_salts``) and its second
+    leg is copied to every slice, so a popular user's paths are produced by
+    several tasks; each path is still produced exactly once.  The partition
+    count is set explicitly because the output is far larger than the input.
+    """
+    spark = adj.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    deg = adj.groupBy("u").agg(F.count(F.lit(1)).alias("d"))
+    salts = F.least(F.lit(max_salts), F.ceil(F.col("d") / per_task)).cast("int")
+    mid = deg.select(F.col("u").alias("w"), salts.alias("k"))
+    first = adj.select(F.col("u").alias("a"), F.col("v").alias("w")).join(mid, "w") \
+        .withColumn("salt", F.pmod(F.xxhash64("a"), F.col("k")).cast("int")).drop("k")
+    second = adj.select(F.col("u").alias("w"), F.col("v").alias("b")).join(mid, "w") \
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("k") - 1))).drop("k")
+    joined = first.repartition(n, "w", "salt").join(second.repartition(n, "w", "salt"), ["w", "salt"])
+    # Common-neighbour counts are symmetric: keep each unordered pair once.
+    return joined.where(F.col("a") < F.col("b")).select("a", "b")
+
+
 def friend_recommendations(users: DataFrame, k: int = 5, min_common: int = 2) -> DataFrame:
     """Up to ``k`` non-friends per user sharing at least ``min_common`` friends,
     by common friends descending, then id.
@@ -185,13 +209,17 @@ def friend_recommendations(users: DataFrame, k: int = 5, min_common: int = 2) ->
     list; a very popular user's neighbour pairs are an inherent part of the
     output, and adaptive execution splits such skewed join keys.
     """
-    adj = _both_ways(graph_edges(users))
-    two_hop = adj.alias("x").join(adj.alias("y"), F.col("x.v") == F.col("y.u")) \
-        .select(F.col("x.u").alias("user_id"), F.col("y.v").alias("candidate_id")) \
-        .where(F.col("user_id") != F.col("candidate_id"))
-    common = two_hop.groupBy("user_id", "candidate_id").agg(F.count(F.lit(1)).alias("common_friends")) \
-        .where(F.col("common_friends") >= min_common)
-    fresh = common.join(adj, (F.col("user_id") == F.col("u")) & (F.col("candidate_id") == F.col("v")), "left_anti")
+    edges = graph_edges(users)
+    adj = _both_ways(edges)
+    two_hop = two_hop_pairs(adj)
+    pairs = two_hop.groupBy("a", "b").agg(F.count(F.lit(1)).alias("common_friends")) \
+        .where(F.col("common_friends") >= min_common) \
+        .join(edges, ["a", "b"], "left_anti")
+    both = F.array(
+        F.struct(F.col("a").alias("user_id"), F.col("b").alias("candidate_id"), "common_friends"),
+        F.struct(F.col("b").alias("user_id"), F.col("a").alias("candidate_id"), "common_friends"),
+    )
+    fresh = pairs.select(F.inline(both))
     ranked = top_k_per_group(
         fresh.withColumn("pair", F.concat_ws("\u0000", "user_id", "candidate_id")),
         ["user_id"], [F.col("common_friends").desc(), F.col("candidate_id").asc()], k, unique_col="pair",
