@@ -45,3 +45,12 @@ def hours_between(open_min: Column, close_min: Column) -> Column:
 def work_hours(text: Column | str) -> Column:
     """Hours a day's text covers, or NULL for missing or malformed text."""
     return hours_between(open_minute(text), close_minute(text))
+
+
+def clock_to_seconds(clock: Column, fmt: str = "H:m") -> Column:
+    """Seconds after midnight of a time-of-day text such as ``17:30``; NULL when it
+    does not parse.  Computed as the difference from midnight parsed the same
+    way, so the session time zone cancels out."""
+    seconds = F.unix_timestamp(F.try_to_timestamp(clock, F.lit(fmt)))
+    midnight = F.unix_timestamp(F.try_to_timestamp(F.lit("00:00:00"), F.lit("HH:mm:ss")))
+    return seconds - midnight

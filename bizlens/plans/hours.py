@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizlens.functions.attributes import as_boolean, as_flag_map, as_price_level, as_word
-from bizlens.functions.hours import close_minute, hours_between, open_minute, work_hours
+from bizlens.functions.hours import clock_to_seconds, close_minute, hours_between, open_minute, work_hours
 from bizlens.plans.loaders import typed_tables
 from bizlens.specs import (
     ATTRIBUTES, BOOLEAN_ATTRIBUTES, DAYS, MAP_ATTRIBUTES, PRICE_ATTRIBUTE, WORD_ATTRIBUTES,
@@ -107,3 +107,31 @@ def decode_attributes(business: DataFrame) -> DataFrame:
 def run_decode_attributes(spark: SparkSession, folder: str) -> DataFrame:
     (b,) = typed_tables(spark, folder, "business")
     return decode_attributes(b)
+
+
+def hours_clock_seconds(business: DataFrame) -> DataFrame:
+    """Per open business and day with parseable hours: the opening and closing
+    clock times as seconds after midnight and the signed difference (negative
+    when the day closes after midnight).
+
+    Built from the text pieces before and after the dash, completed with
+    ``:00`` seconds and parsed as clock times.
+    """
+    days = F.array(*[F.struct(F.lit(d).alias("day"), F.col(d).alias("txt")) for d in DAYS])
+    per_day = (
+        _one_per_business(business.where(F.col("is_open") == 1).select("business_id", *DAYS))
+        .select("business_id", F.inline(days))
+        .where(open_minute("txt").isNotNull())
+    )
+    open_clock = F.concat(F.substring_index("txt", "-", 1), F.lit(":00"))
+    close_clock = F.concat(F.substring_index("txt", "-", -1), F.lit(":00"))
+    return per_day.select(
+        "business_id", "day",
+        clock_to_seconds(open_clock, "H:m:ss").alias("open_seconds"),
+        clock_to_seconds(close_clock, "H:m:ss").alias("close_seconds"),
+    ).withColumn("span_seconds", F.col("close_seconds") - F.col("open_seconds"))
+
+
+def run_hours_clock_seconds(spark: SparkSession, folder: str) -> DataFrame:
+    (b,) = typed_tables(spark, folder, "business")
+    return hours_clock_seconds(b)

@@ -115,3 +115,23 @@ def test_top_reviewers_keeps_ties(spark):
     assert got == [("a", "A", 9), ("b", "B", 9)]
     empty = spark.createDataFrame([("x", "X", None)], "user_id string, name string, review_count bigint")
     assert reports.top_reviewers(empty).count() == 0
+
+
+def test_json_scans_and_records(spark, scratch):
+    from bizlens.sources.raw import from_records, json_scan_inferred, json_scan_with_schema
+    from bizlens.specs import RAW_REVIEW
+
+    path = os.path.join(scratch, "review.json")
+    # Made-up review lines: a fractional star, a missing field and a broken line.
+    with open(path, "w") as f:
+        f.write('{"review_id": "r1", "stars": 4.7, "useful": 1}\n{"review_id": "r2"}\n{"review_id": \n')
+    inferred = json_scan_inferred(spark, path)
+    assert "_corrupt_record" in inferred.columns and "stars" in inferred.columns
+    declared = json_scan_with_schema(spark, path, RAW_REVIEW.json())
+    rows = declared.collect()
+    assert declared.schema == RAW_REVIEW and len(rows) == 3
+    assert rows[0].stars == 4.7 and rows[1].stars is None and rows[2].review_id is None
+    typed = loaders.typed_review(declared).collect()
+    assert typed[0].stars == 4
+    recs = from_records(spark, [("r9", None, None, 5.0, None, "t", 1, 2, 3)], RAW_REVIEW)
+    assert recs.count() == 1 and recs.schema == RAW_REVIEW
