@@ -135,3 +135,16 @@ def test_json_scans_and_records(spark, scratch):
     assert typed[0].stars == 4
     recs = from_records(spark, [("r9", None, None, 5.0, None, "t", 1, 2, 3)], RAW_REVIEW)
     assert recs.count() == 1 and recs.schema == RAW_REVIEW
+
+
+def test_partitioned_export_overwrite_is_idempotent(spark, sf0001, scratch):
+    from bizlens.plans.catalog import partitioned_review_export
+    from bizlens.sources.raw import read_raw
+
+    raw = read_raw(spark, sf0001, "review")
+    folder = os.path.join(scratch, "by_month")
+    first = sorted(map(tuple, partitioned_review_export(raw, folder).collect()))
+    second = sorted(map(tuple, partitioned_review_export(raw, folder).collect()))
+    assert first == second
+    assert sum(r[2] for r in first) == raw.select("review_id").distinct().count()
+    assert any(r[0] is None and r[1] is None for r in first) or raw.where("date is null").count() == 0

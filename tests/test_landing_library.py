@@ -111,3 +111,16 @@ def test_parse_reviews_wrong_kinds(spark, scratch):
     assert rows[1].corrupt_record is None
     assert rows[2].review_id is None and rows[2].stars == 4.0 and rows[2].funny is None
     assert rows[3].corrupt_record == "not json" and rows[3].review_id is None
+
+
+def test_history_job_rerun_changes_nothing(spark, scratch):
+    from bizlens.workspace import Workspace
+
+    # Made-up feed with one change.
+    _write(scratch, "landing/2021-01-01/s/business.json", [_biz("b1", "New")])
+    base = spark.createDataFrame([("b1", "Old", None, "Northby", "S1", None, None, None, 4.0, 3, 1, None, "Cafes", None)],
+                                 RAW_BUSINESS)
+    ws = Workspace.fresh(spark)
+    first = sorted(map(tuple, L.business_history_job(spark, scratch, base, ws.table("h"), ws.path("v")).collect()))
+    second = sorted(map(tuple, L.business_history_job(spark, scratch, base, ws.table("h"), ws.path("v")).collect()))
+    assert first == second and len(first) == 2
