@@ -143,8 +143,9 @@ def test_partitioned_export_overwrite_is_idempotent(spark, sf0001, scratch):
 
     raw = read_raw(spark, sf0001, "review")
     folder = os.path.join(scratch, "by_month")
-    first = sorted(map(tuple, partitioned_review_export(raw, folder).collect()))
-    second = sorted(map(tuple, partitioned_review_export(raw, folder).collect()))
+    first = sorted(map(repr, map(tuple, partitioned_review_export(raw, folder).collect())))
+    second = sorted(map(repr, map(tuple, partitioned_review_export(raw, folder).collect())))
     assert first == second
-    assert sum(r[2] for r in first) == raw.select("review_id").distinct().count()
-    assert any(r[0] is None and r[1] is None for r in first) or raw.where("date is null").count() == 0
+    rows = partitioned_review_export(raw, folder).collect()
+    assert sum(r.rows for r in rows) == raw.select("review_id").distinct().count()
+    assert any(r.year is None and r.month is None for r in rows) or raw.where("date is null").count() == 0
