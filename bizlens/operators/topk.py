@@ -1,11 +1,9 @@
-"""Top-k rows per group that stays cheap when one group is huge.
-
-A plain ``row_number()`` window sorts each whole group in one task; a group
-holding a third of the table would then be sorted by a single task.  Here
-the rows are first ranked within (group, salt) slices, where the salt is a
-hash of a unique row key, and only each slice's top k survive.  The final
-ranking then sees at most ``k * salt_buckets`` rows per group.  The result
-is exact: a row in the global top k is in the top k of its slice.
+"""Top-k rows per group, and ordered previews.
+
+``row_number() <= k`` over a window is planned by Spark with a partial
+group limit (WindowGroupLimit) before the shuffle: every map task keeps
+only its own top k per group, so even a group holding a third of the table
+sends at most k rows per task to the final ranking.
 """
 
 from __future__ import annotations
@@ -21,21 +19,11 @@ def top_k_per_group(
     group_cols: Sequence[str],
     order: Sequence[Column],
     k: int,
-    unique_col: str,
     rank_col: str = "rank",
-    salt_buckets: int = 64,
 ) -> DataFrame:
     """Rows ranked 1..k within each group by ``order`` (which must be a total order)."""
-    salt = F.pmod(F.xxhash64(F.col(unique_col)), F.lit(salt_buckets))
-    sliced = Window.partitionBy(*group_cols, "__salt").orderBy(*order)
-    pre = (
-        df.withColumn("__salt", salt)
-        .withColumn("__r", F.row_number().over(sliced))
-        .where(F.col("__r") <= k)
-        .drop("__r", "__salt")
-    )
-    final = Window.partitionBy(*group_cols).orderBy(*order)
-    return pre.withColumn(rank_col, F.row_number().over(final)).where(F.col(rank_col) <= k)
+    w = Window.partitionBy(*group_cols).orderBy(*order)
+    return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
 
 
 def preview(df: DataFrame, n: int = 20, order_by: Sequence[Column] | None = None) -> DataFrame:

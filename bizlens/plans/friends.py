@@ -221,8 +221,8 @@ def friend_recommendations(users: DataFrame, k: int = 5, min_common: int = 2) ->
     )
     fresh = pairs.select(F.inline(both))
     ranked = top_k_per_group(
-        fresh.withColumn("pair", F.concat_ws("\u0000", "user_id", "candidate_id")),
-        ["user_id"], [F.col("common_friends").desc(), F.col("candidate_id").asc()], k, unique_col="pair",
+        fresh,
+        ["user_id"], [F.col("common_friends").desc(), F.col("candidate_id").asc()], k,
     )
     return ranked.select("user_id", F.col("rank").cast("int"), "candidate_id", "common_friends")
 

@@ -23,9 +23,15 @@ STAR_LEVELS = (1.0, 2.0, 3.0, 4.0, 5.0)
 
 
 def distinct_reviews(review: DataFrame, *cols: str) -> DataFrame:
-    """One row per review_id with ``cols`` (review_id included)."""
+    """One row per review_id with ``cols`` (review_id included).
+
+    Rows sharing a review_id are identical copies, so removing identical
+    projected rows leaves one per review_id; ``distinct`` on the projection
+    plans as a hash aggregate with a map-side step, where dropping by key
+    with text payloads would need a sort-based aggregate.
+    """
     keep = ["review_id"] + [c for c in cols if c != "review_id"]
-    return review.select(*keep).dropDuplicates(["review_id"])
+    return review.select(*keep).distinct()
 
 
 def _mean_stars(c: str = "stars") -> Column:
@@ -35,7 +41,8 @@ def _mean_stars(c: str = "stars") -> Column:
 # --- dedupe_reviews -----------------------------------------------------------
 
 def dedupe_reviews(review: DataFrame) -> DataFrame:
-    return review.dropDuplicates(["review_id"])
+    """One row per review_id; repeated review_ids are identical copies."""
+    return review.distinct()
 
 
 def run_dedupe_reviews(spark: SparkSession, folder: str) -> DataFrame:
@@ -185,7 +192,7 @@ def city_top_businesses(business: DataFrame, review: DataFrame, k: int = 10, min
     ranked = top_k_per_group(
         j, ["state", "city"],
         [F.col("avg_stars").desc(), F.col("reviews").desc(), F.col("business_id").asc()],
-        k, unique_col="business_id",
+        k,
     )
     return ranked.select("state", "city", F.col("rank").cast("int"), "business_id", "reviews", "avg_stars")
 
@@ -200,7 +207,7 @@ def top_useful_reviews(review: DataFrame, k: int = 3) -> DataFrame:
     """Per business, the ``k`` reviews with the most useful votes (ties by review_id)."""
     r = distinct_reviews(review, "business_id", "useful").where(F.col("useful").isNotNull())
     ranked = top_k_per_group(
-        r, ["business_id"], [F.col("useful").desc(), F.col("review_id").asc()], k, unique_col="review_id"
+        r, ["business_id"], [F.col("useful").desc(), F.col("review_id").asc()], k
     )
     return ranked.select("business_id", F.col("rank").cast("int"), "review_id", "useful")
 

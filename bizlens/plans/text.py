@@ -54,8 +54,8 @@ def business_keywords_tfidf(review: DataFrame, k: int = 10) -> DataFrame:
         .where(F.col("score") > 0)
     )
     ranked = top_k_per_group(
-        scored.withColumn("bt", F.concat_ws("\u0000", "business_id", "term")),
-        ["business_id"], [F.col("score").desc(), F.col("term").asc()], k, unique_col="bt",
+        scored,
+        ["business_id"], [F.col("score").desc(), F.col("term").asc()], k,
     )
     return ranked.select("business_id", F.col("rank").cast("int"), "term", "score")
 
