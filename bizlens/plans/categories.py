@@ -100,3 +100,33 @@ def category_rollup(business: DataFrame, review: DataFrame) -> DataFrame:
 
 def run_category_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return category_rollup(read_raw(spark, folder, "business"), read_raw(spark, folder, "review"))
+
+
+def category_trend_by_year(business: DataFrame, review: DataFrame) -> DataFrame:
+    """Per category and review year: businesses reviewed that year, reviews and
+    mean stars, to follow how categories rise and fall.
+
+    Reviews are first reduced to one row per (business, year); only those
+    rows are joined to the businesses' category sets and exploded.
+    """
+    from bizlens.functions.dates import day_of
+
+    per_year = (
+        distinct_reviews(review, "business_id", "stars", "date")
+        .select("business_id", F.year(day_of("date")).alias("year"), "stars")
+        .where(F.col("year").isNotNull())
+        .groupBy("business_id", "year")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("stars").alias("s"), F.count("stars").alias("k"))
+    )
+    cats = _businesses(business, "categories").select("business_id", "cats")
+    return (
+        per_year.join(cats, "business_id")
+        .select(F.explode("cats").alias("category"), F.col("year").cast("int").alias("year"), "n", "s", "k")
+        .groupBy("category", "year")
+        .agg(F.count(F.lit(1)).alias("businesses"), F.sum("n").alias("reviews"),
+             (F.sum("s") / F.sum("k")).alias("avg_stars"))
+    )
+
+
+def run_category_trend_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    return category_trend_by_year(read_raw(spark, folder, "business"), read_raw(spark, folder, "review"))
