@@ -26,7 +26,7 @@ from bizlens.sources.landing import (
     batch_date, is_blank, landing_manifest, parse_json_lines, read_lines, string_key_present, with_stem,
 )
 from bizlens.sources.tables import (
-    append_table, create_partitioned_table, create_table, overwrite_partitions, overwrite_table,
+    create_partitioned_table, create_table, overwrite_partitions, overwrite_table,
     replace_table,
 )
 from bizlens.specs import BUSINESS, BY_STEM, ENTITIES, REVIEW, TIP, USERS, TableSpec

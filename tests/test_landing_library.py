@@ -5,8 +5,6 @@ from __future__ import annotations
 import json
 import os
 
-from pyspark.sql import functions as F
-
 from bizlens.plans import landing as L
 from bizlens.plans.loaders import typed_business
 from bizlens.sources.landing import landing_manifest, read_lines
