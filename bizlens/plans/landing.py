@@ -148,7 +148,7 @@ def ingest_landing_folder(
     staged = f"{shared_root(spark)}/ingest-stage-{uuid.uuid4().hex[:12]}"
     nonblank = with_stem(read_lines(spark, root)).where(~is_blank(F.col("line")))
     nonblank.write.partitionBy("stem").parquet(staged)
-    lines = spark.read.parquet(staged)
+    lines = spark.read.schema("file_name string, line_no bigint, line string, stem string").parquet(staged)
     for spec in ENTITIES.values():
         name = table_name(spec.table)
         create_table(spark, name, spec.typed_schema, spec.description)

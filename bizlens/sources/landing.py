@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 
 DEFAULT_BATCHES = "landing/*/*"
 
@@ -49,12 +50,17 @@ def landing_manifest(spark: SparkSession, root: str, batches: str = DEFAULT_BATC
     Uses the binaryFile source without selecting ``content``, so file
     contents are never read; the listing itself is distributed by Spark.
     """
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.json*")
-        .load(f"{root.rstrip('/')}/{batches}/")
-        .select("path", "length")
-    )
+    try:
+        files = (
+            spark.read.format("binaryFile")
+            .option("pathGlobFilter", "*.json*")
+            .load(f"{root.rstrip('/')}/{batches}/")
+            .select("path", "length")
+        )
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" not in str(e):
+            raise
+        files = spark.createDataFrame([], "path string, length bigint")
     rel = _relative(F.col("path"), root)
     return files.select(
         rel.alias("path"), name_of(rel).alias("name"), stem_of(name_of(rel)).alias("stem"),
@@ -75,7 +81,12 @@ def read_lines(spark: SparkSession, root: str, paths: list[str] | None = None,
             return spark.createDataFrame([], schema)
         src = spark.read.text([f"{base}/{p}" for p in paths])
     else:
-        src = spark.read.option("pathGlobFilter", "*.json*").text(f"{base}/{batches}/")
+        try:
+            src = spark.read.option("pathGlobFilter", "*.json*").text(f"{base}/{batches}/")
+        except AnalysisException as e:
+            if "PATH_NOT_FOUND" not in str(e):
+                raise
+            return spark.createDataFrame([], "file_name string, line_no bigint, line string")
     rows = src.select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("fp"),

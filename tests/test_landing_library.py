@@ -122,3 +122,14 @@ def test_history_job_rerun_changes_nothing(spark, scratch):
     first = sorted(map(tuple, L.business_history_job(spark, scratch, base, ws.table("h"), ws.path("v")).collect()))
     second = sorted(map(tuple, L.business_history_job(spark, scratch, base, ws.table("h"), ws.path("v")).collect()))
     assert first == second and len(first) == 2
+
+
+def test_ingest_of_an_empty_folder(spark, scratch):
+    from bizlens.workspace import Workspace
+
+    ws = Workspace.fresh(spark)
+    report = L.ingest_landing_folder(spark, scratch, ws.table)
+    assert report.count() == 0
+    for t in ("business", "users", "review", "tip", "photo", "checkin"):
+        assert spark.table(ws.table(t)).count() == 0
+    assert L.ingest_landing_folder(spark, scratch, ws.table).count() == 0
