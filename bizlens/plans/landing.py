@@ -30,7 +30,7 @@ from bizlens.sources.tables import (
     replace_table,
 )
 from bizlens.specs import BUSINESS, BY_STEM, ENTITIES, REVIEW, TIP, USERS, TableSpec
-from bizlens.workspace import shared_root
+from bizlens.workspace import cut_lineage, shared_root
 
 QUARANTINE_SCHEMA = "file_name string, line_no bigint, stem string, reason string, line string"
 ORDER = ("file_name", "line_no")
@@ -262,7 +262,7 @@ def upsert_job(spark: SparkSession, root: str, entity: str, table: str, versions
                quarantine_table: str, paths: list[str] | None = None) -> DataFrame:
     """Merge the landing feed's ``entity`` lines into ``table`` (which must exist),
     quarantine the lines that cannot load, and return the table."""
-    lines = read_lines(spark, root, paths)
+    lines = cut_lineage(read_lines(spark, root, paths))
     save_quarantine(lines, quarantine_table)
     merge = {"review": upsert_reviews, "business": upsert_businesses, "users": upsert_users}[entity]
     replace_table(merge(spark.table(table), lines), table, versions_root)
@@ -346,7 +346,9 @@ def resume_landing_ingest(
     step = files_per_step or max(1, len(pending))
     for i in range(0, len(pending), step):
         paths = pending[i:i + step]
-        lines = with_stem(read_lines(spark, root, paths))
+        # The step's numbered lines are read once and kept in the shared
+        # folder; every part of the step below reads them from there.
+        lines = cut_lineage(with_stem(read_lines(spark, root, paths)))
         hook("quarantine")
         save_quarantine(lines, tables("quarantine"))
         hook("tip")
