@@ -66,9 +66,16 @@ def strict_time_of(text: Column | str) -> Column:
     )
 
 
-def seconds_between(later: Column, earlier: Column) -> Column:
-    """Seconds from ``earlier`` to ``later`` for TIMESTAMP_NTZ values, as a double.
+def epoch_seconds(ntz: Column) -> Column:
+    """Seconds from 1970-01-01 00:00:00 to a TIMESTAMP_NTZ wall-clock value.
 
-    Computed on the wall-clock values, so no time zone takes part.
+    Built from the calendar date and the clock fields, so no session time
+    zone (and no daylight-saving shift) takes part.
     """
-    return F.timestamp_diff("MICROSECOND", earlier, later) / 1e6
+    days = F.datediff(ntz.cast("date"), F.lit("1970-01-01").cast("date")).cast("long")
+    return days * 86400 + F.hour(ntz) * 3600 + F.minute(ntz) * 60 + F.second(ntz)
+
+
+def seconds_between(later: Column, earlier: Column) -> Column:
+    """Seconds from ``earlier`` to ``later`` for TIMESTAMP_NTZ values, as a double."""
+    return (epoch_seconds(later) - epoch_seconds(earlier)).cast("double")

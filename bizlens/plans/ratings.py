@@ -10,15 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bizlens.functions.dates import day_of, time_of
+from bizlens.functions.dates import day_of, epoch_seconds, time_of
 from bizlens.operators.topk import top_k_per_group
 from bizlens.sources.raw import read_raw
 
 DAY_SECONDS = 86400
-
-
-def _epoch() -> Column:
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 STAR_LEVELS = (1.0, 2.0, 3.0, 4.0, 5.0)
 
 
@@ -153,7 +149,7 @@ def rolling_rating_90d(review: DataFrame, days: int = 90) -> DataFrame:
         distinct_reviews(review, "business_id", "stars", "date")
         .withColumn("ts", time_of("date"))
         .where(F.col("ts").isNotNull() & F.col("stars").isNotNull())
-        .withColumn("sec", F.timestamp_diff("SECOND", _epoch(), F.col("ts")))
+        .withColumn("sec", epoch_seconds(F.col("ts")))
         .withColumn("bucket", F.floor(F.col("sec") / span))
     )
     own = r.withColumn("own", F.lit(True))
