@@ -64,7 +64,7 @@ def category_rating_stats(business: DataFrame, review: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("businesses"),
             F.count_if(F.col("is_open") == 1).alias("open_businesses"),
             F.coalesce(F.sum("n_reviews"), F.lit(0)).alias("reviews"),
-            (F.sum("star_sum") / F.sum("star_n")).alias("avg_stars"),
+            F.try_divide(F.sum("star_sum"), F.sum("star_n")).alias("avg_stars"),
         )
     )
 
@@ -124,7 +124,7 @@ def category_trend_by_year(business: DataFrame, review: DataFrame) -> DataFrame:
         .select(F.explode("cats").alias("category"), F.col("year").cast("int").alias("year"), "n", "s", "k")
         .groupBy("category", "year")
         .agg(F.count(F.lit(1)).alias("businesses"), F.sum("n").alias("reviews"),
-             (F.sum("s") / F.sum("k")).alias("avg_stars"))
+             F.try_divide(F.sum("s"), F.sum("k")).alias("avg_stars"))
     )
 
 

@@ -27,8 +27,8 @@ def geo_grid_density(business: DataFrame, review: DataFrame) -> DataFrame:
     """Businesses, open businesses, reviews and mean stars per tenth-of-a-degree cell."""
     b = _located(business, "is_open").select(
         "business_id", "is_open",
-        F.floor(F.col("latitude") * 10).cast("int").alias("lat_cell"),
-        F.floor(F.col("longitude") * 10).cast("int").alias("lon_cell"),
+        F.floor(F.col("latitude") * 10).try_cast("int").alias("lat_cell"),
+        F.floor(F.col("longitude") * 10).try_cast("int").alias("lon_cell"),
     )
     per = distinct_reviews(review, "business_id", "stars").groupBy("business_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("stars").alias("s"), F.count("stars").alias("k"))
@@ -39,7 +39,7 @@ def geo_grid_density(business: DataFrame, review: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("businesses"),
             F.count_if(F.col("is_open") == 1).alias("open_businesses"),
             F.coalesce(F.sum("n"), F.lit(0)).alias("reviews"),
-            (F.sum("s") / F.sum("k")).alias("avg_stars"),
+            F.try_divide(F.sum("s"), F.sum("k")).alias("avg_stars"),
         )
     )
 
@@ -69,7 +69,7 @@ def nearby_business_pairs(business: DataFrame, max_km: float = 0.2) -> DataFrame
     """
     band_deg = max_km / KM_PER_DEGREE * 1.0001
     half_angle = math.sin(max_km / (2 * EARTH_RADIUS_KM))
-    b = _located(business).withColumn("band", F.floor(F.col("latitude") / band_deg).cast("long"))
+    b = _located(business).withColumn("band", F.floor(F.col("latitude") / band_deg).try_cast("long"))
 
     def cells(band: Column) -> Column:
         # Pole-side edge of bands band-1..band+1 bounds cos(latitude) from below.
@@ -80,7 +80,7 @@ def nearby_business_pairs(business: DataFrame, max_km: float = 0.2) -> DataFrame
         return F.when((ratio < 1.0) & (n >= 3), n).otherwise(F.lit(1)).cast("long")
 
     def cell_of(n: Column) -> Column:
-        return F.pmod(F.floor((F.col("longitude") + 180.0) * n / 360.0).cast("long"), n)
+        return F.pmod(F.floor((F.col("longitude") + 180.0) * n / 360.0).try_cast("long"), n)
 
     home = (
         b.withColumn("n", cells(F.col("band")))

@@ -149,3 +149,17 @@ def test_partitioned_export_overwrite_is_idempotent(spark, sf0001, scratch):
     rows = partitioned_review_export(raw, folder).collect()
     assert sum(r.rows for r in rows) == raw.select("review_id").distinct().count()
     assert any(r.year is None and r.month is None for r in rows) or raw.where("date is null").count() == 0
+
+
+def test_averages_of_groups_without_stars(spark):
+    from bizlens.plans import categories, geo
+
+    # Made-up business whose only reviews carry no stars.
+    business = spark.createDataFrame(
+        [("b1", "Cafes", 1, 40.0, -75.0, "S", "C")],
+        "business_id string, categories string, is_open bigint, latitude double, longitude double, state string, city string")
+    review = spark.createDataFrame([("r1", "b1", None, "2020-01-01 00:00:00")],
+                                   "review_id string, business_id string, stars double, date string")
+    assert categories.category_rating_stats(business, review).first().avg_stars is None
+    assert categories.category_trend_by_year(business, review).first().avg_stars is None
+    assert geo.geo_grid_density(business, review).first().avg_stars is None
