@@ -312,6 +312,12 @@ LEDGER_SCHEMA = "file_name string, target_table string, lines_applied bigint, li
 APPLIED = {"review": "review", "business": "business", "user": "users", "tip": "tip"}
 
 
+def _stem(path: str) -> str:
+    """The routing stem of a listed file: its name up to the last dot."""
+    name = path.rsplit("/", 1)[-1]
+    return name.rsplit(".", 1)[0] if "." in name else name
+
+
 class StopRequested(Exception):
     """Raised by a stop hook to interrupt a resumable ingest at a chosen point."""
 
@@ -353,9 +359,11 @@ def resume_landing_ingest(
         save_quarantine(lines, tables("quarantine"))
         hook("tip")
         overwrite_partitions(new_tips(lines).withColumn("batch", F.col("file_name")), tables("tip"))
+        stems = {_stem(p) for p in paths}
         for entity, merge in (("review", upsert_reviews), ("business", upsert_businesses), ("users", upsert_users)):
             hook(entity)
-            replace_table(merge(spark.table(tables(entity)), lines), tables(entity), versions_root)
+            if ENTITIES[entity].stem in stems:
+                replace_table(merge(spark.table(tables(entity)), lines), tables(entity), versions_root)
         hook("ledger")
         applied = F.create_map(*[x for s, t in APPLIED.items() for x in (F.lit(s), F.lit(t))])
         stats = lines.select(
