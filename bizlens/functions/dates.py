@@ -79,3 +79,15 @@ def epoch_seconds(ntz: Column) -> Column:
 def seconds_between(later: Column, earlier: Column) -> Column:
     """Seconds from ``earlier`` to ``later`` for TIMESTAMP_NTZ values, as a double."""
     return (epoch_seconds(later) - epoch_seconds(earlier)).cast("double")
+
+
+def from_epoch_seconds(seconds: Column) -> Column:
+    """The TIMESTAMP_NTZ wall clock ``seconds`` after 1970-01-01 00:00:00
+    (inverse of ``epoch_seconds``), built without a time zone."""
+    days = F.floor(seconds / 86400).cast("int")
+    rest = seconds - days.cast("long") * 86400
+    d = F.date_add(F.lit("1970-01-01").cast("date"), days)
+    return F.try_make_timestamp_ntz(
+        F.year(d), F.month(d), F.dayofmonth(d),
+        F.floor(rest / 3600).cast("int"), F.floor((rest % 3600) / 60).cast("int"), (rest % 60).cast("int"),
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bizlens.functions.dates import day_of, seconds_between, time_of
+from bizlens.functions.dates import day_of, epoch_seconds, from_epoch_seconds, seconds_between, time_of
 from bizlens.functions.users import elite_years
 from bizlens.operators.timeline import month_bucket, timeline_scan
 from bizlens.plans.ratings import distinct_reviews
@@ -195,3 +195,40 @@ def tip_then_review(review: DataFrame, tip: DataFrame) -> DataFrame:
 
 def run_tip_then_review(spark: SparkSession, folder: str) -> DataFrame:
     return tip_then_review(read_raw(spark, folder, "review"), read_raw(spark, folder, "tip"))
+
+
+def review_response_time(review: DataFrame, tip: DataFrame) -> DataFrame:
+    """Per distinct timed tip: the business's next review at or after it, by any
+    user, and the hours until then (NULL when no later review exists).
+
+    A forward as-of join written as a reverse-time scan per business: events
+    are ordered latest first (reviews before tips on ties), and each tip reads
+    the running minimum of review times seen so far, from a month-bucketed
+    timeline scan so a busy business is never sorted whole.
+    """
+    reviews = (
+        distinct_reviews(review, "business_id", "date")
+        .select("business_id", F.lit(None).cast("string").alias("user_id"), time_of("date").alias("ts"),
+                F.lit(None).cast("string").alias("text"), F.lit(0).alias("kind"))
+    )
+    tips = tip.select("business_id", "user_id", time_of("date").alias("ts"), "text", F.lit(1).alias("kind")) \
+        .distinct()
+    ev = (
+        reviews.unionByName(tips)
+        .where(F.col("business_id").isNotNull() & F.col("ts").isNotNull())
+        .withColumn("neg_sec", -epoch_seconds(F.col("ts")))
+        .withColumn("neg_review_sec", F.when(F.col("kind") == 0, F.col("neg_sec")))
+        .withColumn("eid", F.xxhash64("user_id", "ts", "text", "kind"))
+        .withColumn("bucket", -month_bucket(F.col("ts")))
+    )
+    scanned = timeline_scan(ev, ["business_id"], ["neg_sec", "kind", "eid"], "bucket", maxes=["neg_review_sec"])
+    next_sec = -F.col("neg_review_sec_cummax")
+    return scanned.where(F.col("kind") == 1).select(
+        "business_id", "user_id", F.col("ts").alias("tip_ts"), "text",
+        from_epoch_seconds(next_sec).alias("next_review_ts"),
+        ((next_sec + F.col("neg_sec")) / 3600.0).alias("hours_until_review"),
+    )
+
+
+def run_review_response_time(spark: SparkSession, folder: str) -> DataFrame:
+    return review_response_time(read_raw(spark, folder, "review"), read_raw(spark, folder, "tip"))

@@ -14,6 +14,7 @@ JOBS = {
     "review_gaps_by_user": users.run_review_gaps_by_user,
     "user_activity_sessions": users.run_user_activity_sessions,
     "tip_then_review": users.run_tip_then_review,
+    "review_response_time": users.run_review_response_time,
     "rolling_rating_90d": ratings.run_rolling_rating_90d,
     "latest_reviews_preview": ratings.run_latest_reviews_preview,
     "monthly_review_trend": ratings.run_monthly_review_trend,
