@@ -132,7 +132,7 @@ def friend_components(users: DataFrame) -> DataFrame:
     return comp.join(sizes, "component_id").select(F.col("id").alias("user_id"), "component_id", "component_size")
 
 
-def friend_pagerank(users: DataFrame, damping: float = 0.85, tol: float = 1e-13,
+def friend_pagerank(users: DataFrame, damping: float = 0.85, tol: float | None = None,
                     max_iter: int = 500, per_checkpoint: int = 10) -> DataFrame:
     """PageRank over directed listings u -> v (v a user, v != u), with the rank
     of users who list nobody spread evenly over all users; ranks sum to 1.
@@ -142,7 +142,10 @@ def friend_pagerank(users: DataFrame, damping: float = 0.85, tol: float = 1e-13,
     nobody pass nothing on), scaled to sum 1.  Each iteration is then one
     join and one aggregate over the previous vector, with no global scalar,
     so ``per_checkpoint`` iterations are planned per Spark job.  Iteration
-    stops when the L1 change of the scaled vector is below ``tol``.
+    stops when the L1 change of the scaled vector is below ``tol``; by
+    default 1e-6 of the smallest possible rank (1 - d)/N, which keeps every
+    rank's error far below 1e-4 of its value, since the remaining error is
+    at most d/(1 - d) times the last change.
     """
     v = cut_lineage(vertices(users))
     n = v.count()
@@ -151,6 +154,7 @@ def friend_pagerank(users: DataFrame, damping: float = 0.85, tol: float = 1e-13,
     outdeg = e.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
     e = cut_lineage(e.join(outdeg, "src").select("src", "dst", (F.lit(1.0) / F.col("out")).alias("w")))
     base = (1.0 - damping) / n
+    tol = tol if tol is not None else 1e-6 * base
     x = cut_lineage(v.select("id", F.lit(1.0 / n).alias("x")))
 
     def step(cur: DataFrame) -> DataFrame:
