@@ -423,3 +423,38 @@ def run_all_reports(spark: SparkSession, root: str, tables: Callable[[str], str]
     """Load the landing folder into the entity tables, then run the nine reports."""
     ingest_landing_folder(spark, root, tables)
     return run_reports(spark, tables, nine_reports())
+
+
+# --- opening-hours changes ---------------------------------------------------------------
+
+def hours_change_history(business: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per business and landing batch, the weekdays whose opening-hours text
+    differs from the business's previous version (the stored row, then each
+    earlier batch's last update, as in ``business_history``).
+
+    The window per business runs over its versions, one per batch, so its
+    size follows the number of batches, not the number of rows.
+    """
+    from bizlens.specs import DAYS
+
+    hours = F.struct(*[F.col("hours").getField(d).alias(d) for d in DAYS])
+    base = (
+        business.select("business_id", hours.alias("h")).dropDuplicates(["business_id"])
+        .select("business_id", F.lit(None).cast("date").alias("batch_date"),
+                F.lit(None).cast("string").alias("file_name"), F.lit(None).cast("bigint").alias("line_no"), "h")
+    )
+    upd = valid_updates(lines, BUSINESS).withColumn("batch_date", batch_date(F.col("file_name")))
+    per_batch = (
+        upd.groupBy("business_id", "batch_date")
+        .agg(F.max_by(F.struct(*ORDER, hours.alias("h")), F.struct(*ORDER)).alias("u"))
+        .select("business_id", "batch_date", "u.file_name", "u.line_no", "u.h")
+    )
+    w = Window.partitionBy("business_id").orderBy(F.col("batch_date").asc_nulls_first(), *ORDER)
+    versions = base.unionByName(per_batch).withColumn("prev", F.lag("h").over(w)) \
+        .where(F.col("prev").isNotNull() & F.col("batch_date").isNotNull())
+    days = F.array(*[F.struct(F.lit(d).alias("day"), F.col("prev").getField(d).alias("old_hours"),
+                              F.col("h").getField(d).alias("new_hours")) for d in DAYS])
+    return (
+        versions.select("business_id", "batch_date", F.inline(days))
+        .where(~F.col("old_hours").eqNullSafe(F.col("new_hours")))
+    )
