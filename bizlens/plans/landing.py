@@ -458,3 +458,29 @@ def hours_change_history(business: DataFrame, lines: DataFrame) -> DataFrame:
         versions.select("business_id", "batch_date", F.inline(days))
         .where(~F.col("old_hours").eqNullSafe(F.col("new_hours")))
     )
+
+
+# --- review edits -------------------------------------------------------------------------
+
+def review_edit_log(review: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per stored review that the feed edits: the stored stars and text length
+    against the latest edit's, and how many feed lines edited it.
+
+    Edits are valid review lines (as in ``upsert_reviews``) whose review_id
+    is already stored; the latest is the last in (file_name, line_no) order.
+    """
+    upd = valid_updates(lines, REVIEW)
+    latest = upd.groupBy("review_id").agg(
+        F.max_by(F.struct("stars", "text"), F.struct(*ORDER)).alias("u"),
+        F.count(F.lit(1)).alias("edits"),
+    )
+    stored = review.select("review_id", "stars", "text").distinct()
+    return stored.join(latest, "review_id").select(
+        "review_id",
+        F.col("stars").alias("stored_stars"),
+        F.col("u.stars").alias("edited_stars"),
+        (F.col("u.stars") - F.col("stars")).alias("stars_change"),
+        F.length("text").cast("bigint").alias("stored_text_length"),
+        F.length("u.text").cast("bigint").alias("edited_text_length"),
+        "edits",
+    )
