@@ -133,3 +133,29 @@ def test_ingest_of_an_empty_folder(spark, scratch):
     for t in ("business", "users", "review", "tip", "photo", "checkin"):
         assert spark.table(ws.table(t)).count() == 0
     assert L.ingest_landing_folder(spark, scratch, ws.table).count() == 0
+
+
+def test_hours_changes_per_batch(spark, scratch):
+    # Made-up feed: Monday changes in the first batch, nothing in the second, and a feed-only id.
+    _write(scratch, "landing/2021-01-01/s/business.json", [
+        _biz("b1", "Old", hours={"Monday": "9:0-17:0", "Tuesday": "9:0-17:0"}),
+        _biz("b2", "Fresh", hours={"Monday": "8:0-9:0"})])
+    _write(scratch, "landing/2021-02-01/s/business.json", [
+        _biz("b1", "Old", hours={"Monday": "9:0-17:0", "Tuesday": "9:0-17:0"}), "not json"])
+    base = spark.createDataFrame(
+        [("b1", "Old", None, "Northby", "S1", None, None, None, 4.0, 3, 1, None, "Cafes",
+          ("8:0-17:0", "9:0-17:0", None, None, None, None, None))], RAW_BUSINESS)
+    got = [(r.business_id, str(r.batch_date), r.day, r.old_hours, r.new_hours)
+           for r in L.hours_change_history(base, read_lines(spark, scratch)).collect()]
+    assert got == [("b1", "2021-01-01", "Monday", "8:0-17:0", "9:0-17:0")]
+
+
+def test_review_edit_log(spark, scratch):
+    # Made-up edits: two edits of r1 (the later wins), an edit of an unknown id, a broken line.
+    _write(scratch, "landing/2021-01-01/s/review.json", [
+        '{"review_id": "r1", "stars": 2.0, "text": "meh"}', '{"review_id": "r9", "stars": 5.0, "text": "new"}'])
+    _write(scratch, "landing/2021-02-01/s/review.json", ['{"review_id": "r1", "stars": 5.0, "text": "great now"}', "{oops"])
+    stored = spark.createDataFrame([("r1", 3.0, "fine"), ("r1", 3.0, "fine"), ("r2", 4.0, "good")],
+                                   "review_id string, stars double, text string")
+    rows = [tuple(r) for r in L.review_edit_log(stored, read_lines(spark, scratch)).collect()]
+    assert rows == [("r1", 3.0, 5.0, 2.0, 4, 9, 2)]
