@@ -21,13 +21,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bizlens.llm.ngrams import gram_hashes, text_bytes
+from bizlens.llm.ngrams import gram_hashes, slices, text_bytes
 from bizlens.llm.sampling import bounded_sample, text_fold
 
 UNDETERMINED = "und"
 GRAM_SIZES = (2, 3, 4)
 BUCKETS = 1 << 17
-#: Bytes of text that are scored at once.
+#: Bytes of text that are scored at once, if no text is longer.
 BLOCK = 1 << 21
 
 #: First code point of each script's letters, ascending; up to the next entry.
@@ -240,8 +240,8 @@ def identify(model: LanguageModel, penalty: float = 8.0):
         labels = likeliest_labels(scores, firsts, lengths, penalty)
 
         doc = np.repeat(np.arange(len(lengths)), lengths)
-        covered = np.zeros((len(lengths), len(model.languages)))
-        np.add.at(covered, (doc, labels), sizes)
+        shape = len(lengths), len(model.languages)
+        covered = np.bincount(doc * shape[1] + labels, sizes, shape[0] * shape[1]).reshape(shape)
         top = covered.argmax(1)
         chosen = labels == top[doc]
         mine = scores[np.arange(len(scores)), labels]
@@ -261,7 +261,7 @@ def identify(model: LanguageModel, penalty: float = 8.0):
             [pa.array(np.array(languages, object)[np.where(some, top, len(model.languages))], pa.string()), pa.array(score),
              pa.ListArray.from_arrays(pa.array(np.searchsorted(new, bounds).astype(np.int32)), spans)], ["lang", "score", "spans"])
 
-    return F.arrow_udf(label, RESULT)
+    return F.arrow_udf(lambda texts: pa.concat_arrays([label(part) for part in slices(texts, BLOCK)] or [label(texts)]), RESULT)
 
 
 def with_language(docs: DataFrame, model: LanguageModel, text: str = "text", into: str = "language") -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -27,6 +29,19 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def slices(texts: pa.Array, limit: int) -> Iterator[pa.Array]:
+    """``texts`` in slices of about ``limit`` bytes; a longer text has a slice of its own."""
+    if isinstance(texts, pa.ChunkedArray):
+        texts = texts.combine_chunks()
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    start = 0
+    while start < len(texts):
+        before = sizes[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(sizes, before + limit, side="right")))
+        yield texts.slice(start, end - start)
+        start = end
+
+
 def gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
     """A 32-bit hash of every run of ``size`` bytes, in order."""
     if len(data) < size:
