@@ -9,7 +9,7 @@ fingerprints.  As the products of unlike vectors cancel out, the scalar
 product of two fingerprints estimates how many clauses the texts share, which
 gives their likeness.
 
-Null and empty texts have one empty clause.  All work is done by DataFrame
+Null and empty texts have no clauses; their fingerprint is zero.  All work is done by DataFrame
 functions: a text's clauses are summed where they are read, and one row for
 each text is shuffled.
 """
@@ -29,11 +29,12 @@ CLAUSE_END = r"(?<=\p{Punct}\s)|(?<=\s)(?=\p{Lu})|(?<=\n)"
 
 def fingerprints(texts: DataFrame, keys: list[str], text: str = "text") -> DataFrame:
     """(keys, fingerprint) of the texts with each combination of ``keys``; texts with the same keys are summed."""
-    clauses = texts.select(*keys, F.explode(F.split(F.coalesce(F.col(text), F.lit("")), CLAUSE_END)).alias("clause"))
-    hashed = clauses.select(*keys, F.xxhash64("clause").alias("h0"), F.xxhash64(F.lit("second"), "clause").alias("h1"))
+    clauses = F.array_remove(F.split(F.col(text), CLAUSE_END), "")
+    rows = texts.select(*keys, F.explode_outer(clauses).alias("clause"))
+    hashed = rows.select(*keys, "clause", *[F.when(F.col("clause").isNotNull(), F.xxhash64(F.lit(i), "clause")).alias(f"h{i}") for i in range(2)])
     # Bits i and i + 32 of a hash are counted in the halves of one sum.
     counts = [F.sum(F.shiftrightunsigned(h, i).bitwiseAND(F.lit((1 << 32) + 1))).alias(f"{h}_{i}") for h in ("h0", "h1") for i in range(32)]
-    summed = hashed.groupBy(*keys).agg(F.count("*").alias("clauses"), *counts)
+    summed = hashed.groupBy(*keys).agg(F.count("clause").alias("clauses"), *counts).fillna(0, [f"{h}_{i}" for h in ("h0", "h1") for i in range(32)])
     ones = [half for h in ("h0", "h1") for i in range(32) for half in (F.col(f"{h}_{i}").bitwiseAND(F.lit((1 << 32) - 1)), F.shiftrightunsigned(f"{h}_{i}", 32))]
     return summed.select(*keys, F.array(*[F.pmod(2 * x - F.col("clauses"), F.lit(MODULUS)).cast("int") for x in ones]).alias("fingerprint"))
 

@@ -245,7 +245,7 @@ def identify(model: LanguageModel, penalty: float = 8.0):
         top = covered.argmax(1)
         chosen = labels == top[doc]
         mine = scores[np.arange(len(scores)), labels]
-        totals = np.zeros_like(covered)
+        totals = np.zeros(shape)
         for k in range(covered.shape[1]):
             totals[:, k] = np.bincount(doc[chosen], (mine - scores[:, k])[chosen], minlength=len(lengths))
         totals[np.arange(len(top)), top] = np.inf

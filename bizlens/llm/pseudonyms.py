@@ -33,7 +33,7 @@ PERSONAL = re.compile(r"""
   | (?<![\w.])(?P<address>\d{1,3}(?:\.\d{1,3}){3})(?!\.?\w)
   | (?<![\w-])(?P<date>\d{4}-\d\d-\d\d|\d\d?/\d\d?/\d{4}|\d\d?\.\d\d?\.\d{4})(?![\w-])
   | (?<![\w-])(?P<social>\d{3}-\d\d-\d{4})(?![\w-])
-  | (?<![\w+(-])(?P<card>\d(?:[ -]?\d){12,18})(?![\w-])
+  | (?<![\w+-])(?P<card>\d(?:[ -]?\d){12,18})(?![\w-])
   | (?<![\w-])(?P<phone>(?:\+?1[ .-]?)?(?:\(\d{3}\)[ ]?|\d{3}[.-])\d{3}[ .-]\d{4}|\+[1-9]\d{0,2}(?:[ ./()-]{0,2}\d){7,12})(?![\w-])
 """, re.X | re.A)
 MAY_HOLD = re.compile("[0-9@]")
