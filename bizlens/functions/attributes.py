@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WORD = r"^u?'([^']*)'$"
+_WORD = r"^u?'([^']*)'\z"
 _PAIR = r"u?'([^']*)'\s*:\s*(True|False|None)"
-_DICT = r"^\{\s*(u?'[^']*'\s*:\s*(True|False|None)\s*(,\s*u?'[^']*'\s*:\s*(True|False|None)\s*)*)?\}$"
+_DICT = r"^\{\s*(u?'[^']*'\s*:\s*(True|False|None)\s*(,\s*u?'[^']*'\s*:\s*(True|False|None)\s*)*)?\}\z"
 
 
 def as_boolean(text: Column) -> Column:
@@ -25,7 +25,7 @@ def as_word(text: Column) -> Column:
 
 
 def as_price_level(text: Column) -> Column:
-    return F.when(text.rlike(r"^\d$"), text.cast("int"))
+    return F.when(text.rlike(r"^\d\z"), text.cast("int"))
 
 
 def as_flag_map(text: Column) -> Column:

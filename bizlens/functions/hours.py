@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # A day's hours text counts only when it fully matches this pattern:
 # open hour, open minute, close hour, close minute.
-HOURS_PATTERN = r"^([01]?\d|2[0-3]):([0-5]?\d)-([01]?\d|2[0-3]):([0-5]?\d)$"
+HOURS_PATTERN = r"^([01]?\d|2[0-3]):([0-5]?\d)-([01]?\d|2[0-3]):([0-5]?\d)\z"
 
 MINUTES_PER_DAY = 1440
 

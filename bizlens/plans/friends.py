@@ -45,7 +45,7 @@ def friend_edges(users: DataFrame) -> DataFrame:
         F.coalesce("dst_known", F.lit(False)).alias("dst_known"),
     )
     return pairs.groupBy("user_a", "user_b").agg(
-        (F.count_distinct("src") == 2).alias("mutual"),
+        (F.count("src") == 2).alias("mutual"),
         F.bool_or("dst_known").alias("both_known"),
     )
 
@@ -94,7 +94,22 @@ def friend_triangles(users: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(vertex_ids: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def _with_least_neighbour(adjacent: DataFrame, edges: int) -> DataFrame:
+    """``adjacent`` (u, v) with mv, the least v of each u; ``edges`` is the number of edges.
+
+    Vertices with more than a 500th of all edges, at most about 1,000, are
+    broadcast, so that a star's centre doesn't gather its rows in one task.
+    """
+    least = adjacent.groupBy("u").agg(F.min("v").alias("mv"), F.count(F.lit(1)).alias("d"))
+    limit = max(1_000, edges // 500)
+    hubs = F.broadcast(least.where(F.col("d") > limit).select("u", F.col("mv").alias("hub_mv")))
+    marked = adjacent.join(hubs, "u", "left")
+    others = least.where(F.col("d") <= limit).select("u", "mv")
+    return marked.where("hub_mv is not null").select("u", "v", F.col("hub_mv").alias("mv")).unionByName(
+        marked.where("hub_mv is null").select("u", "v").join(others, "u"))
+
+
+def connected_components(vertex_ids: DataFrame, edges: DataFrame) -> DataFrame:
     """(id, component_id): the smallest id in each vertex's component.
 
     Alternates the large-star and small-star steps (Kiveris et al., 2014)
@@ -103,18 +118,14 @@ def connected_components(vertex_ids: DataFrame, edges: DataFrame, max_rounds: in
     """
     e = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     e = cut_lineage(e)
-    for _ in range(max_rounds):
-        d = _both_ways(e)
-        m = d.groupBy("u").agg(F.min("v").alias("mv"))
-        large = d.where(F.col("v") > F.col("u")).join(m, "u").select(
+    while True:
+        size = e.count()
+        large = _with_least_neighbour(_both_ways(e), size).where(F.col("v") > F.col("u")).select(
             F.col("v").alias("a"), F.least("u", "mv").alias("b"))
         d2 = _both_ways(large.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
-        small = d2.where(F.col("v") < F.col("u"))
-        m2 = small.groupBy("u").agg(F.min("v").alias("mv"))
-        star = (
-            small.join(m2, "u").where(F.col("v") != F.col("mv")).select(F.col("v").alias("x"), F.col("mv").alias("y"))
-            .unionByName(m2.select(F.col("u").alias("x"), F.col("mv").alias("y")))
-        )
+        small = _with_least_neighbour(d2.where(F.col("v") < F.col("u")), size)
+        # The least neighbour itself is linked to the vertex, the others to the least one.
+        star = small.select(F.when(F.col("v") == F.col("mv"), F.col("u")).otherwise(F.col("v")).alias("x"), F.col("mv").alias("y"))
         new = cut_lineage(star.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct())
         changed = new.exceptAll(e).limit(1).count() + e.exceptAll(new).limit(1).count()
         e = new
@@ -132,7 +143,7 @@ def friend_components(users: DataFrame) -> DataFrame:
     return comp.join(sizes, "component_id").select(F.col("id").alias("user_id"), "component_id", "component_size")
 
 
-def friend_pagerank(users: DataFrame, damping: float = 0.85, tol: float | None = None,
+def friend_pagerank(users: DataFrame, damping: float = 0.85, tol: float = 1e-6,
                     max_iter: int = 500, per_checkpoint: int = 10) -> DataFrame:
     """PageRank over directed listings u -> v (v a user, v != u), with the rank
     of users who list nobody spread evenly over all users; ranks sum to 1.
@@ -142,10 +153,9 @@ def friend_pagerank(users: DataFrame, damping: float = 0.85, tol: float | None =
     nobody pass nothing on), scaled to sum 1.  Each iteration is then one
     join and one aggregate over the previous vector, with no global scalar,
     so ``per_checkpoint`` iterations are planned per Spark job.  Iteration
-    stops when the L1 change of the scaled vector is below ``tol``; by
-    default 1e-6 of the smallest possible rank (1 - d)/N, which keeps every
-    rank's error far below 1e-4 of its value, since the remaining error is
-    at most d/(1 - d) times the last change.
+    stops when no user's value changes by more than ``tol`` of itself, whatever
+    the number of users; the remaining error is at most d/(1 - d) times that.
+    A RuntimeError tells that ``max_iter`` iterations weren't enough.
     """
     v = cut_lineage(vertices(users))
     n = v.count()
@@ -154,7 +164,6 @@ def friend_pagerank(users: DataFrame, damping: float = 0.85, tol: float | None =
     outdeg = e.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
     e = cut_lineage(e.join(outdeg, "src").select("src", "dst", (F.lit(1.0) / F.col("out")).alias("w")))
     base = (1.0 - damping) / n
-    tol = tol if tol is not None else 1e-6 * base
     x = cut_lineage(v.select("id", F.lit(1.0 / n).alias("x")))
 
     def step(cur: DataFrame) -> DataFrame:
@@ -174,19 +183,19 @@ def friend_pagerank(users: DataFrame, damping: float = 0.85, tol: float | None =
             cur = step(cur)
         before = cut_lineage(cur)
         x = cut_lineage(step(before))
-        delta = scaled(x).join(scaled(before).withColumnRenamed("rank", "old"), "id") \
-            .agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
-        if delta is not None and delta < tol:
-            break
-    return scaled(x).select(F.col("id").alias("user_id"), "rank")
+        change = x.join(before.withColumnRenamed("x", "old"), "id") \
+            .agg(F.max(F.abs(F.col("x") - F.col("old")) / F.col("x"))).first()[0]
+        if change is None or change < tol:
+            return scaled(x).select(F.col("id").alias("user_id"), "rank")
+    raise RuntimeError(f"ranks still change after {max_iter} iterations")
 
 
-def two_hop_pairs(adj: DataFrame, per_task: int = 256, max_salts: int = 64) -> DataFrame:
+def two_hop_pairs(adj: DataFrame, per_task: int = 256) -> DataFrame:
     """(a, b) with a < b, once per common neighbour w (a - w - b), from adjacency (u, v).
 
     A user with d friends is the middle of d * d paths, all keyed by that user
     in a plain self-join.  Here the middle vertex's first leg is split into
-    ceil(d / per_task) salted slices (at most ``max_salts``) and its second
+    ceil(d / per_task) salted slices and its second
     leg is copied to every slice, so a popular user's paths are produced by
     several tasks; each path is still produced exactly once.  The partition
     count is set explicitly because the output is far larger than the input.
@@ -194,7 +203,7 @@ def two_hop_pairs(adj: DataFrame, per_task: int = 256, max_salts: int = 64) -> D
     spark = adj.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     deg = adj.groupBy("u").agg(F.count(F.lit(1)).alias("d"))
-    salts = F.least(F.lit(max_salts), F.ceil(F.col("d") / per_task)).cast("int")
+    salts = F.ceil(F.col("d") / per_task).cast("int")
     mid = deg.select(F.col("u").alias("w"), salts.alias("k"))
     first = adj.select(F.col("u").alias("a"), F.col("v").alias("w")).join(mid, "w") \
         .withColumn("salt", F.pmod(F.xxhash64("a"), F.col("k")).cast("int")).drop("k")

@@ -15,6 +15,7 @@ key repeated many times never gathers in one task.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Callable
 
@@ -23,11 +24,11 @@ from pyspark.sql import functions as F
 
 from bizlens.plans.loaders import CONVERTERS, typed_business, typed_users
 from bizlens.sources.landing import (
-    batch_date, is_blank, landing_manifest, parse_json_lines, read_lines, string_key_present, with_stem,
+    batch_date, is_blank, json_object, landing_manifest, parse_json_lines, read_lines, string_key_present, with_stem,
 )
 from bizlens.sources.tables import (
     create_partitioned_table, create_table, overwrite_partitions, overwrite_table,
-    replace_table,
+    replace_files, replace_table,
 )
 from bizlens.specs import BUSINESS, BY_STEM, ENTITIES, REVIEW, TIP, USERS, TableSpec
 from bizlens.workspace import cut_lineage, shared_root
@@ -58,10 +59,9 @@ def quarantine_reason(stem: Column, line: Column) -> Column:
     keys_ok = F.lit(None).cast("boolean")
     for s, spec in BY_STEM.items():
         keys_ok = F.when(stem == s, string_key_present(line, spec.keys)).otherwise(keys_ok)
-    is_object = F.coalesce(F.schema_of_variant(F.try_parse_json(line)).startswith("OBJECT"), F.lit(False))
     return (
         F.when(is_blank(line), F.lit("blank"))
-        .when(~is_object, F.lit("malformed"))
+        .when(json_object(line).isNull(), F.lit("malformed"))
         .when(~keys_ok, F.lit("missing_key"))
     )
 
@@ -95,8 +95,7 @@ def infer_landing_schemas(lines: DataFrame) -> DataFrame:
     objects are counted under the field ``_corrupt_record``.
     """
     s = with_stem(lines).where(~is_blank(F.col("line")))
-    obj = F.coalesce(F.schema_of_variant(F.try_parse_json(F.col("line"))).startswith("OBJECT"), F.lit(False))
-    s = s.select("stem", "line", obj.alias("obj"))
+    s = s.select("stem", "line", json_object(F.col("line")).isNotNull().alias("obj"))
     values = F.from_json(F.col("line"), "map<string,variant>")
     texts = F.from_json(F.col("line"), "map<string,string>")
     fields = s.where("obj").select("stem", texts.alias("texts"), F.explode(values).alias("field", "value"))
@@ -138,24 +137,22 @@ def ingest_landing_folder(
     """Load every listed entity file into its typed table and report each file.
 
     All files of one stem load together and replace their table's rows;
-    tables that no file fills are created empty if missing.  Rerunning with
-    the same folder gives the same tables.
+    tables that no file fills exist empty.  Rerunning with the same folder
+    gives the same tables.
     """
     manifest = landing_manifest(spark, root)
-    stems = {r.stem for r in manifest.select("stem").distinct().collect()}
-    # One pass over the landing files: every non-blank line, staged by stem, so
+    # One pass over the landing files: every non-blank entity line, staged by stem, so
     # each entity load then reads only its own stem's files from the stage.
     staged = f"{shared_root(spark)}/ingest-stage-{uuid.uuid4().hex[:12]}"
-    nonblank = with_stem(read_lines(spark, root)).where(~is_blank(F.col("line")))
+    nonblank = with_stem(read_lines(spark, root)).where(F.col("stem").isin(*BY_STEM) & ~is_blank(F.col("line")))
     nonblank.write.partitionBy("stem").parquet(staged)
     lines = spark.read.schema("file_name string, line_no bigint, line string, stem string").parquet(staged)
     for spec in ENTITIES.values():
         name = table_name(spec.table)
         create_table(spark, name, spec.typed_schema, spec.description)
-        if spec.stem in stems:
-            rows = entity_lines(lines.where(F.col("stem") == spec.stem).drop("stem"), spec) \
-                .select(*spec.raw_schema.fieldNames())
-            overwrite_table(CONVERTERS[spec.table](rows), name)
+        rows = entity_lines(lines.where(F.col("stem") == spec.stem).drop("stem"), spec) \
+            .select(*spec.raw_schema.fieldNames())
+        overwrite_table(CONVERTERS[spec.table](rows), name)
     counts = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("n"))
     route = F.create_map(*[x for s, spec in BY_STEM.items() for x in (F.lit(s), F.lit(spec.table))])
     target = F.element_at(route, F.col("stem"))
@@ -255,7 +252,20 @@ def save_quarantine(lines: DataFrame, table: str) -> None:
     re-running a file replaces its quarantine rows instead of adding to them."""
     spark = lines.sparkSession
     create_partitioned_table(spark, table, spark.createDataFrame([], QUARANTINE_SCHEMA).schema, "batch")
-    overwrite_partitions(quarantine_lines(lines).withColumn("batch", F.col("file_name")), table)
+    replace_files(quarantine_lines(lines), table, lines.select("file_name").distinct())
+
+
+def quarantine_job(spark: SparkSession, root: str, tables: Callable[[str], str]) -> DataFrame:
+    """Load the landing folder's good lines into the typed entity tables and the
+    others into ``tables("quarantine")``, which is returned."""
+    lines = cut_lineage(read_lines(spark, root))
+    save_quarantine(lines, tables("quarantine"))
+    for spec in ENTITIES.values():
+        name = tables(spec.table)
+        create_table(spark, name, spec.typed_schema, spec.description)
+        good = valid_updates(lines, spec).select(*spec.raw_schema.fieldNames())
+        overwrite_table(CONVERTERS[spec.table](good), name)
+    return spark.table(tables("quarantine")).drop("batch")
 
 
 def upsert_job(spark: SparkSession, root: str, entity: str, table: str, versions_root: str,
@@ -277,8 +287,8 @@ def append_tips_job(spark: SparkSession, root: str, tip_table: str,
     before the feed); each file's rows replace that file's partition, so a
     file appended twice is still appended once.
     """
-    lines = read_lines(spark, root, paths)
-    overwrite_partitions(new_tips(lines).withColumn("batch", F.col("file_name")), tip_table)
+    lines = cut_lineage(read_lines(spark, root, paths))
+    replace_files(new_tips(lines), tip_table, lines.select("file_name").distinct())
     return spark.table(tip_table).drop("batch")
 
 
@@ -327,15 +337,15 @@ def resume_landing_ingest(
     root: str,
     tables: Callable[[str], str],
     versions_root: str,
-    files_per_step: int | None = None,
+    files_per_step: int = 1_000,
     stop_hook: Callable[[str], None] | None = None,
 ) -> DataFrame:
     """Apply listed landing files in file_name order, each once, with a ledger.
 
     ``tables(name)`` names the review, business, users, tip (source-
     partitioned, see ``create_tip_store``), quarantine and ledger tables; the
-    first four must exist.  Files are applied in steps of ``files_per_step``
-    (all pending files by default).  In a step, quarantine rows and tip rows
+    first four must exist.  Files are applied in steps of ``files_per_step``;
+    only one step's file names come to the caller.  In a step, quarantine rows and tip rows
     replace their files' partitions, the review, business and users tables
     are merged and swapped in whole, and only then are the step's files
     written to the ledger.  Every part of a step can be repeated without
@@ -346,19 +356,19 @@ def resume_landing_ingest(
     hook = stop_hook or (lambda label: None)
     ledger = tables("ledger")
     create_partitioned_table(spark, ledger, spark.createDataFrame([], LEDGER_SCHEMA).schema, "batch")
-    listed = [r.path for r in landing_manifest(spark, root).select("path").orderBy("path").collect()]
-    done = {r.file_name for r in spark.table(ledger).select("file_name").collect()}
-    pending = [p for p in listed if p not in done]
-    step = files_per_step or max(1, len(pending))
-    for i in range(0, len(pending), step):
-        paths = pending[i:i + step]
+    while True:
+        done = spark.table(ledger).select(F.col("file_name").alias("path"))
+        pending = landing_manifest(spark, root).select("path").join(done, "path", "left_anti")
+        paths = [r.path for r in pending.orderBy("path").limit(files_per_step).collect()]
+        if not paths:
+            break
         # The step's numbered lines are read once and kept in the shared
         # folder; every part of the step below reads them from there.
         lines = cut_lineage(with_stem(read_lines(spark, root, paths)))
         hook("quarantine")
         save_quarantine(lines, tables("quarantine"))
         hook("tip")
-        overwrite_partitions(new_tips(lines).withColumn("batch", F.col("file_name")), tables("tip"))
+        replace_files(new_tips(lines), tables("tip"), lines.select("file_name").distinct())
         stems = {_stem(p) for p in paths}
         for entity, merge in (("review", upsert_reviews), ("business", upsert_businesses), ("users", upsert_users)):
             hook(entity)
@@ -399,6 +409,7 @@ def run_reports(spark: SparkSession, tables: Callable[[str], str],
             report(loaded).write.mode("overwrite").saveAsTable(tables(name))
             outcome.append((name, "ok", spark.table(tables(name)).count()))
         except Exception:
+            logging.getLogger(__name__).exception("report %s failed", name)
             outcome.append((name, "failed", None))
     return spark.createDataFrame(outcome, "report string, status string, rows bigint")
 

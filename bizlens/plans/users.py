@@ -106,21 +106,22 @@ def user_activity_sessions(review: DataFrame, tip: DataFrame, gap_minutes: int =
         .select("user_id", time_of("date").alias("ts"), F.lit(1).alias("is_review"))
     )
     tips = tip.distinct().select("user_id", time_of("date").alias("ts"), F.lit(0).alias("is_review"))
+    # One row per user and second: no ties are left, so both scans see one order.
     ev = (
         reviews.unionByName(tips).where(F.col("ts").isNotNull() & F.col("user_id").isNotNull())
-        .withColumn("eid", F.xxhash64("user_id", "ts", "is_review"))
+        .groupBy("user_id", "ts").agg(F.sum("is_review").alias("reviews"), F.sum(1 - F.col("is_review")).alias("tips"))
         .withColumn("bucket", month_bucket(F.col("ts")))
     )
-    prev = timeline_scan(ev, ["user_id"], ["ts", "eid"], "bucket", lags=["ts"])
+    prev = timeline_scan(ev, ["user_id"], ["ts"], "bucket", lags=["ts"])
     gap = seconds_between(F.col("ts"), F.col("prev_ts"))
     starts = prev.withColumn("new", F.when(gap.isNull() | (gap > gap_minutes * 60), 1).otherwise(0)) \
-        .select("user_id", "ts", "eid", "bucket", "is_review", "new")
-    numbered = timeline_scan(starts, ["user_id"], ["ts", "eid"], "bucket", sums=["new"])
+        .select("user_id", "ts", "bucket", "reviews", "tips", "new")
+    numbered = timeline_scan(starts, ["user_id"], ["ts"], "bucket", sums=["new"])
     return numbered.groupBy("user_id", F.col("new_cum").alias("session")).agg(
         F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
-        F.count(F.lit(1)).alias("events"),
-        F.sum("is_review").cast("bigint").alias("reviews"),
-        F.sum(1 - F.col("is_review")).cast("bigint").alias("tips"),
+        F.sum(F.col("reviews") + F.col("tips")).cast("bigint").alias("events"),
+        F.sum("reviews").cast("bigint").alias("reviews"),
+        F.sum("tips").cast("bigint").alias("tips"),
     ).drop("session")
 
 

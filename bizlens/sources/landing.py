@@ -79,10 +79,10 @@ def read_lines(spark: SparkSession, root: str, paths: list[str] | None = None,
         if not paths:
             schema = "file_name string, line_no bigint, line string"
             return spark.createDataFrame([], schema)
-        src = spark.read.text([f"{base}/{p}" for p in paths])
+        src = spark.read.option("lineSep", "\n").text([f"{base}/{p}" for p in paths])
     else:
         try:
-            src = spark.read.option("pathGlobFilter", "*.json*").text(f"{base}/{batches}/")
+            src = spark.read.option("lineSep", "\n").option("pathGlobFilter", "*.json*").text(f"{base}/{batches}/")
         except AnalysisException as e:
             if "PATH_NOT_FOUND" not in str(e):
                 raise
@@ -126,16 +126,32 @@ def batch_date(file_name: Column) -> Column:
 
 # --- strict parsing of JSON lines ---------------------------------------------------
 
+_END = "end of line"
+_NUMBER = "^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL|FLOAT|DOUBLE)"
+
+
 def _kind(v: Column, path: str) -> Column:
     return F.schema_of_variant(F.try_variant_get(v, path, "variant"))
 
 
+def json_object(line: Column) -> Column:
+    """The line as a VARIANT, NULL unless it is one JSON object and nothing else.
+
+    Spark stops reading at the end of the first value, so the line is read as
+    the first element of an array whose second element must be the one added here.
+    """
+    whole = F.try_parse_json(F.concat(F.lit("["), line, F.lit(f', "{_END}"]')))
+    alone = F.try_variant_get(whole, "$[1]", "string") == _END
+    return F.when(_kind(whole, "$[0]").startswith("OBJECT") & alone, F.try_variant_get(whole, "$[0]", "variant"))
+
+
 def _strict(j: Column, v: Column, field: T.StructField, path: str) -> Column:
     """A field of the parsed struct, NULL when the JSON value has the wrong kind.
 
     Numbers come from Spark's JSON reading (an integral number fills a double;
-    a fraction or a string in a bigint gives NULL).  Text fields must hold a
-    JSON string, and objects a JSON object; otherwise the field is NULL.
+    a fraction in a bigint gives NULL).  Text fields must hold a JSON string,
+    number fields a JSON number and objects a JSON object; otherwise the field
+    is NULL.
     """
     value = j.getField(field.name)
     t = field.dataType
@@ -144,6 +160,8 @@ def _strict(j: Column, v: Column, field: T.StructField, path: str) -> Column:
     if isinstance(t, T.StructType):
         inner = [_strict(value, v, f, f"{path}.{f.name}").alias(f.name) for f in t.fields]
         return F.when(_kind(v, path).startswith("OBJECT"), F.struct(*inner))
+    if isinstance(t, T.NumericType):
+        return F.when(_kind(v, path).rlike(_NUMBER), value)
     return value
 
 
@@ -153,8 +171,8 @@ def parse_json_lines(lines: DataFrame, schema: T.StructType, line_col: str = "li
     A line that is not one JSON object gives NULL for every field; absent and
     null fields are NULL; unknown fields are dropped.
     """
-    v = F.try_parse_json(F.col(line_col))
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    v = json_object(F.col(line_col))
+    is_object = v.isNotNull()
     j = F.from_json(F.col(line_col), schema)
     fields = [F.when(is_object, _strict(j, v, f, f"$.{f.name}")).alias(f.name) for f in schema.fields]
     return lines.select("*", is_object.alias("is_object"), *fields)
@@ -162,7 +180,7 @@ def parse_json_lines(lines: DataFrame, schema: T.StructType, line_col: str = "li
 
 def string_key_present(v_line: Column, keys: tuple[str, ...]) -> Column:
     """All ``keys`` of the line's JSON object are present, non-null strings."""
-    v = F.try_parse_json(v_line)
+    v = json_object(v_line)
     cond = F.lit(True)
     for k in keys:
         cond = cond & F.coalesce(_kind(v, f"$.{k}") == "STRING", F.lit(False))

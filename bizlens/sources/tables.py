@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bizlens.operators.conform import conform_schema
@@ -102,6 +103,19 @@ def create_partitioned_table(
     return True
 
 
+def replace_files(df: DataFrame, name: str, files: DataFrame) -> None:
+    """Replace all rows that came from ``files`` (file_name) in a table partitioned by
+    file in column ``batch``.  The partition of a file that has no rows left is dropped."""
+    spark = df.sparkSession
+    rows = df.withColumn("batch", F.col("file_name"))
+    overwrite_partitions(rows, name)
+    stored = spark.table(name).select("batch").distinct()
+    emptied = stored.join(files.select(F.col("file_name").alias("batch")), "batch", "left_semi").join(rows.select("batch"), "batch", "left_anti")
+    for r in emptied.toLocalIterator():
+        value = r.batch.replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION (batch = '{value}')")
+
+
 def overwrite_partitions(df: DataFrame, name: str) -> None:
     """Replace exactly the partitions ``df`` has rows for; others stay.  Writing the
     same rows twice leaves the same table, so a retried step never duplicates."""
