@@ -27,6 +27,11 @@ CLAUSE_END = r"(?<=\p{Punct}\s)|(?<=\s)(?=\p{Lu})|(?<=\n)"
 
 
 
+def _wrap(x: Column) -> Column:
+    """``x`` modulo 2^16 as a 16-bit integer, -2^15 to 2^15 - 1."""
+    return (F.pmod(x + MODULUS // 2, F.lit(MODULUS)) - MODULUS // 2).cast("smallint")
+
+
 def fingerprints(texts: DataFrame, keys: list[str], text: str = "text") -> DataFrame:
     """(keys, fingerprint) of the texts with each combination of ``keys``; texts with the same keys are summed."""
     clauses = F.array_remove(F.split(F.col(text), CLAUSE_END), "")
@@ -36,27 +41,26 @@ def fingerprints(texts: DataFrame, keys: list[str], text: str = "text") -> DataF
     counts = [F.sum(F.shiftrightunsigned(h, i).bitwiseAND(F.lit((1 << 32) + 1))).alias(f"{h}_{i}") for h in ("h0", "h1") for i in range(32)]
     summed = hashed.groupBy(*keys).agg(F.count("clause").alias("clauses"), *counts).fillna(0, [f"{h}_{i}" for h in ("h0", "h1") for i in range(32)])
     ones = [half for h in ("h0", "h1") for i in range(32) for half in (F.col(f"{h}_{i}").bitwiseAND(F.lit((1 << 32) - 1)), F.shiftrightunsigned(f"{h}_{i}", 32))]
-    return summed.select(*keys, F.array(*[F.pmod(2 * x - F.col("clauses"), F.lit(MODULUS)).cast("int") for x in ones]).alias("fingerprint"))
+    return summed.select(*keys, F.array(*[_wrap(2 * x - F.col("clauses")) for x in ones]).alias("fingerprint"))
 
 
 def add(a: Column, b: Column) -> Column:
     """The fingerprint of two texts' clauses together."""
-    return F.zip_with(a, b, lambda x, y: (x + y) % MODULUS)
+    return F.zip_with(a, b, lambda x, y: _wrap(x.cast("int") + y))
 
 
 def subtract(a: Column, b: Column) -> Column:
     """The fingerprint of what is left of ``a`` when the clauses of ``b`` are removed."""
-    return F.zip_with(a, b, lambda x, y: F.pmod(x - y, F.lit(MODULUS)))
+    return F.zip_with(a, b, lambda x, y: _wrap(x.cast("int") - y))
 
 
 def likeness(a: Column, b: Column) -> Column:
     """The estimated share, 0 to 1, of clauses that two fingerprints have in common; 1 for equal ones."""
-    signed = lambda x: F.when(x < MODULUS // 2, x).otherwise(x - MODULUS).cast("double")
-    product = lambda x, y: F.aggregate(F.zip_with(x, y, lambda s, t: signed(s) * signed(t)), F.lit(0.0), lambda total, term: total + term)
+    product = lambda x, y: F.aggregate(F.zip_with(x, y, lambda s, t: s.cast("double") * t), F.lit(0.0), lambda total, term: total + term)
     shared = product(a, b)
     return F.when(a == b, 1.0).otherwise(F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.try_divide(shared, product(a, a) + product(b, b) - shared))))
 
 
 def as_text(fingerprint: Column) -> Column:
     """Four hexadecimal digits for each coordinate."""
-    return F.array_join(F.transform(fingerprint, lambda x: F.lpad(F.hex(x), 4, "0")), "")
+    return F.array_join(F.transform(fingerprint, lambda x: F.lpad(F.hex(F.pmod(x.cast("int"), F.lit(MODULUS))), 4, "0")), "")

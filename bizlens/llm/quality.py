@@ -131,7 +131,7 @@ def fit(rows: list[tuple[np.ndarray, np.ndarray, int]], dimensions: int = 16, ep
             back = layer @ error
             layer -= np.float32(rate) * left * np.outer(mean, error)
             bias -= np.float32(rate / 50) * left * error
-            vectors[buckets] -= now * np.outer(shares, back)
+            vectors[buckets] -= np.float32(vector_rate) * left * np.outer(shares, back)
     weights = np.append(vectors @ (layer[:, 1] - layer[:, 0]), 0)
     return QualityModel(weights.astype(np.float32), float(bias[1] - bias[0]))
 
