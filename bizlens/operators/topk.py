@@ -1,4 +1,4 @@
-"""Top-k rows per group, and ordered previews.
+"""Top-k rows per group.
 
 ``row_number() <= k`` over a window is planned by Spark with a partial
 group limit (WindowGroupLimit) before the shuffle: every map task keeps
@@ -24,12 +24,3 @@ def top_k_per_group(
     """Rows ranked 1..k within each group by ``order`` (which must be a total order)."""
     w = Window.partitionBy(*group_cols).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
-
-
-def preview(df: DataFrame, n: int = 20, order_by: Sequence[Column] | None = None) -> DataFrame:
-    """At most ``n`` rows; ordered (and so repeatable) when ``order_by`` is given.
-
-    An ordered limit plans as TakeOrderedAndProject: each task keeps its own
-    top n, so nothing is fully sorted.
-    """
-    return (df.orderBy(*order_by) if order_by else df).limit(n)

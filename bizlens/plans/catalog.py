@@ -76,18 +76,16 @@ def run_export_business_json(spark: SparkSession, folder: str) -> DataFrame:
     return export_business_json(typed_business(read_raw(spark, folder, "business")), ws.path("business_json"))
 
 
-def partitioned_review_export(review: DataFrame, folder: str, writers_per_partition: int = 8) -> DataFrame:
+def partitioned_review_export(review: DataFrame, folder: str) -> DataFrame:
     """Write typed reviews, one per review_id, to ``folder`` partitioned by the
     year and month of their day (NULL partition when there is none); read it
     back and count rows per partition.  Overwriting twice leaves the same rows."""
     day = day_of("date")
     typed = typed_review(review.dropDuplicates(["review_id"]))
     out = typed.withColumn("year", F.year(day)).withColumn("month", F.month(day))
-    # Each (year, month) is spread over ``writers_per_partition`` tasks by a hash
-    # of review_id, so a month holding a large share of reviews is not
-    # written by one task, while each partition still gets few files.
-    spread = F.pmod(F.xxhash64("review_id"), F.lit(writers_per_partition))
-    out.repartition("year", "month", spread).write.mode("overwrite").partitionBy("year", "month").parquet(folder)
+    # Rebalancing splits a month that holds a large share of reviews by size, and
+    # gives small months one file.
+    out.hint("rebalance", "year", "month").write.mode("overwrite").partitionBy("year", "month").parquet(folder)
     back = review.sparkSession.read.parquet(folder)
     return back.groupBy(F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month")) \
         .agg(F.count(F.lit(1)).alias("rows"))

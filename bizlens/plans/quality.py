@@ -30,10 +30,10 @@ _CHECKS = (
 )
 
 
-def _ids(df: DataFrame, key: str, flag: str) -> DataFrame:
-    """Distinct non-NULL ``key`` values as ``<flag>_id``, with a TRUE ``flag`` column."""
-    ids = df.select(F.col(key).alias(f"{flag}_id")).where(F.col(f"{flag}_id").isNotNull())
-    return ids.distinct().withColumn(flag, F.lit(True))
+def _orphans(df: DataFrame, key: str, known: DataFrame) -> DataFrame:
+    """The number of rows whose ``key`` isn't NULL and isn't in ``known``; rows are counted per key first."""
+    rows = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    return rows.join(known.select(key), key, "left_anti").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("v"))
 
 
 def _rows(table: str, checks: list[tuple[str, F.Column]]) -> list[F.Column]:
@@ -43,34 +43,29 @@ def _rows(table: str, checks: list[tuple[str, F.Column]]) -> list[F.Column]:
 
 def validate_tables(tables: dict[str, DataFrame]) -> DataFrame:
     """Sixteen (table_name, check_name, violations) rows over the six tables."""
-    business_ids = _ids(tables["business"], "business_id", "known_b")
-    user_ids = _ids(tables["users"], "user_id", "known_u")
     parts = []
+
+    def add(table: str, check: str, count: DataFrame) -> None:
+        parts.append(count.select(F.lit(table).alias("table_name"), F.lit(check).alias("check_name"),
+                                  F.col("v").cast("bigint").alias("violations")))
+
     for table, key, refs_b, refs_u, dated in _CHECKS:
         df = tables[table]
-        flagged = df
         checks: list[tuple[str, F.Column]] = []
         if key:
             checks.append(("null_key", F.count_if(F.col(key).isNull())))
-        if refs_b:
-            flagged = flagged.join(business_ids, F.col("business_id") == F.col("known_b_id"), "left")
-            checks.append(("orphan_business",
-                           F.count_if(F.col("business_id").isNotNull() & F.col("known_b").isNull())))
-        if refs_u:
-            flagged = flagged.join(user_ids, F.col("user_id") == F.col("known_u_id"), "left")
-            checks.append(("orphan_user",
-                           F.count_if(F.col("user_id").isNotNull() & F.col("known_u").isNull())))
         if dated:
             checks.append(("malformed_date",
                            F.count_if(F.col("date").isNotNull() & strict_time_of("date").isNull())))
-        summary = flagged.agg(F.array(*_rows(table, checks)).alias("r"))
-        parts.append(summary.select(F.explode("r").alias("r")).select("r.*"))
+        if checks:
+            parts.append(df.agg(F.array(*_rows(table, checks)).alias("r")).select(F.inline("r")))
+        if refs_b:
+            add(table, "orphan_business", _orphans(df, "business_id", tables["business"]))
+        if refs_u:
+            add(table, "orphan_user", _orphans(df, "user_id", tables["users"]))
         if key:
-            dup = (df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-                   .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("v")))
-            parts.append(dup.select(F.lit(table).alias("table_name"),
-                                    F.lit("duplicate_key").alias("check_name"),
-                                    F.col("v").cast("bigint").alias("violations")))
+            add(table, "duplicate_key", df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+                .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("v")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from bizlens.functions.categories import trim_unicode
 from bizlens.functions.dates import day_of, epoch_seconds, time_of
 from bizlens.operators.topk import top_k_per_group
 from bizlens.sources.raw import read_raw
@@ -138,11 +139,12 @@ def rolling_rating_90d(review: DataFrame, days: int = 90) -> DataFrame:
     """Per review: the business's review count and mean stars over the ``days`` days
     ending at it (both ends included, same-time reviews included).
 
-    A plain range window per business would sort a hot business's whole
-    history in one task.  Instead time is cut into ``days``-long buckets; each
-    review is placed in its own bucket and, as context, in the next one.  The
-    window then runs per (business, bucket), and a review's look-back, which
-    never reaches further than the previous bucket, is always complete.
+    Time is cut into ``days``-long buckets; each review is placed in its own
+    bucket and, as context, in the next one, so that a hot business's history
+    is never sorted whole and a review's look-back is always complete.  Within
+    a bucket the window is a difference of two running totals: the one at the
+    review, and the one at a marker placed where its look-back begins.  The
+    work so grows with the rows, not with the rows in each window.
     """
     span = days * DAY_SECONDS
     r = (
@@ -152,16 +154,22 @@ def rolling_rating_90d(review: DataFrame, days: int = 90) -> DataFrame:
         .withColumn("sec", epoch_seconds(F.col("ts")))
         .withColumn("bucket", F.floor(F.col("sec") / span))
     )
-    own = r.withColumn("own", F.lit(True))
-    ctx = r.withColumn("bucket", F.col("bucket") + 1).withColumn("own", F.lit(False))
-    both = own.unionByName(ctx)
-    w = Window.partitionBy("business_id", "bucket").orderBy("sec").rangeBetween(-span, 0)
-    return (
-        both.withColumn("window_reviews", F.count(F.lit(1)).over(w))
-        .withColumn("window_avg_stars", F.avg("stars").over(w))
-        .where("own")
-        .select("review_id", "business_id", "ts", "window_reviews", "window_avg_stars")
+    places = F.array(*[
+        F.struct((F.col("bucket") + ahead).alias("bucket"), (F.col("sec") - back).alias("at"), F.lit(role).alias("role"))
+        for ahead, back, role in ((0, 0, "review"), (1, 0, "context"), (0, span, "start"))])
+    rows = r.select("review_id", "business_id", "ts", "stars", F.inline(places))
+    counted = F.col("role") != "start"
+    upto = Window.partitionBy("business_id", "bucket").orderBy("at", counted).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = (
+        rows.withColumn("n", F.sum(counted.cast("long")).over(upto))
+        .withColumn("total", F.sum(F.when(counted, F.col("stars").cast("decimal(18,6)")).otherwise(0)).over(upto))
+        .where("role != 'context'")
     )
+    sign = F.when(F.col("role") == "review", 1).otherwise(-1)
+    # Markers sort before reviews of the same second, which the window includes.
+    return totals.groupBy("business_id", "bucket", "review_id", "ts").agg(
+        F.sum(F.col("n") * sign).alias("window_reviews"), F.sum(F.col("total") * sign).cast("double").alias("total"),
+    ).select("review_id", "business_id", "ts", "window_reviews", (F.col("total") / F.col("window_reviews")).alias("window_avg_stars"))
 
 
 def run_rolling_rating_90d(spark: SparkSession, folder: str) -> DataFrame:
@@ -180,7 +188,7 @@ def city_top_businesses(business: DataFrame, review: DataFrame, k: int = 10, min
         .where(F.col("reviews") >= min_reviews)
     )
     places = (
-        business.select("business_id", "state", F.lower(F.trim(F.col("city"))).alias("city"))
+        business.select("business_id", "state", F.lower(trim_unicode(F.col("city"))).alias("city"))
         .dropDuplicates(["business_id"])
         .where(F.col("state").isNotNull() & F.col("city").isNotNull())
     )

@@ -74,22 +74,20 @@ def run_business_activity(spark: SparkSession, folder: str) -> DataFrame:
 def review_authors(users: DataFrame, review: DataFrame, business: DataFrame) -> DataFrame:
     """Each review with its author's profile; repeated user or business rows multiply it."""
     u = users.alias("u")
-    b = _key_counts(business, "business_id", "__b").withColumnRenamed("business_id", "__bid")
+    b = business.select(F.col("business_id").alias("__bid"))
     joined = (
         review.alias("r")
         .join(u, F.col("r.user_id") == F.col("u.user_id"), "left")
         .join(b, F.col("r.business_id") == F.col("__bid"), "left")
     )
-    out = joined.select(
+    return joined.select(
         F.col("u.name").alias("name"),
         *[F.col(f"r.{c}").alias(c) for c in ("stars", "date", "text", "useful", "funny", "cool")],
         F.col("u.friends").alias("friends"),
         F.array_join(F.col("u.elite").cast("array<string>"), ",").alias("elite"),
         F.col("u.average_stars").alias("average_stars"),
         *[F.col(f"u.{c}").alias(c) for c in COMPLIMENTS],
-        "__b",
     )
-    return _repeat(out, "__b")
 
 
 def run_review_authors(spark: SparkSession, folder: str) -> DataFrame:
@@ -216,24 +214,25 @@ def activity_feed(
     appears once, and repeated business or users rows never multiply it.
     """
     null = F.lit(None).cast("string")
-    items = (
+    names = users.select("user_id", F.col("name").alias("user_name")).dropDuplicates(["user_id"])
+    written = (
         review.select("business_id", F.lit("review").alias("kind"), F.col("review_id").alias("item_id"),
                       "user_id", "date", "text")
-        .unionByName(photo.select("business_id", F.lit("photo").alias("kind"),
-                                  F.col("photo_id").alias("item_id"), null.alias("user_id"),
-                                  null.alias("date"), F.col("caption").alias("text")))
         .unionByName(tip.select("business_id", F.lit("tip").alias("kind"), null.alias("item_id"),
                                 "user_id", "date", "text"))
+        .join(names, "user_id", "left")
+    )
+    # Photos and check-ins have no user; they stay out of the join with names.
+    items = (
+        written
+        .unionByName(photo.select("business_id", F.lit("photo").alias("kind"),
+                                  F.col("photo_id").alias("item_id"), null.alias("user_id"), null.alias("user_name"),
+                                  null.alias("date"), F.col("caption").alias("text")))
         .unionByName(checkin.select("business_id", F.lit("checkin").alias("kind"), null.alias("item_id"),
-                                    null.alias("user_id"), "date", null.alias("text")))
+                                    null.alias("user_id"), null.alias("user_name"), "date", null.alias("text")))
     )
-    known = business.select("business_id").where(F.col("business_id").isNotNull()).distinct()
-    names = users.select("user_id", F.col("name").alias("user_name")).dropDuplicates(["user_id"])
-    return (
-        items.join(known, "business_id", "left_semi")
-        .join(names, "user_id", "left")
+    return items.join(business.select("business_id"), "business_id", "left_semi") \
         .select("business_id", "kind", "item_id", "user_id", "user_name", "date", "text")
-    )
 
 
 def run_activity_feed(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,8 +9,6 @@ texts in one task.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +21,8 @@ from bizlens.workspace import cut_lineage
 
 def word_counts_by_stars(review: DataFrame) -> DataFrame:
     """Per whole star level and term: occurrences and reviews containing it."""
-    r = distinct_reviews(review, "stars", "text").where(F.col("stars").isin(*STAR_LEVELS))
+    # Dealt by review once, copies and a review's words are found without another shuffle.
+    r = distinct_reviews(review.repartition("review_id"), "stars", "text").where(F.col("stars").isin(*STAR_LEVELS))
     per_review = (
         r.select("review_id", F.col("stars").cast("int").alias("stars"), F.explode(tokens("text")).alias("term"))
         .groupBy("review_id", "stars", "term").agg(F.count(F.lit(1)).alias("n"))
@@ -64,14 +63,14 @@ def run_business_keywords_tfidf(spark: SparkSession, folder: str) -> DataFrame:
     return business_keywords_tfidf(read_raw(spark, folder, "review"))
 
 
-def approx_distinct_reviewers(review: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per business, a HyperLogLog++ estimate of its distinct reviewers.
+def approx_distinct_reviewers(review: DataFrame) -> DataFrame:
+    """Per business, its number of distinct reviewers.
 
-    Copies of a review carry the same user, so they need not be removed
-    first; the sketch is merged map-side, and only sketches are shuffled.
+    Most businesses have far fewer reviewers than a sketch of 1% error has
+    registers, so distinct (business, user) pairs are counted: exact, and less to shuffle.
     """
-    return review.groupBy("business_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("bigint").alias("approx_reviewers"))
+    pairs = review.select("business_id", "user_id").distinct()
+    return pairs.groupBy("business_id").agg(F.count("user_id").alias("approx_reviewers"))
 
 
 def run_approx_distinct_reviewers(spark: SparkSession, folder: str) -> DataFrame:
@@ -171,8 +170,3 @@ def near_duplicate_reviews(review: DataFrame, threshold: float = 0.8, bands: int
 
 def run_near_duplicate_reviews(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicate_reviews(read_raw(spark, folder, "review"))
-
-
-def missed_pair_probability(similarity: float, bands: int = 16, rows: int = 5) -> float:
-    """Chance that LSH misses a pair of the given similarity."""
-    return math.pow(1.0 - math.pow(similarity, rows), bands)

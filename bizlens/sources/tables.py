@@ -16,10 +16,6 @@ from pyspark.sql import types as T
 from bizlens.operators.conform import conform_schema
 
 
-def table_scan(spark: SparkSession, name: str) -> DataFrame:
-    return spark.table(name)
-
-
 def create_table(
     spark: SparkSession, name: str, schema: T.StructType, description: str | None = None
 ) -> bool:
