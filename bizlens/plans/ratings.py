@@ -176,6 +176,32 @@ def run_rolling_rating_90d(spark: SparkSession, folder: str) -> DataFrame:
     return rolling_rating_90d(read_raw(spark, folder, "review"))
 
 
+# --- user_rating_bias ----------------------------------------------------------------
+
+def user_rating_bias(review: DataFrame) -> DataFrame:
+    """Per user, how far the user's stars lie above (lenient) or below (harsh) the
+    mean stars of the businesses reviewed, on average over the user's reviews.
+
+    Stars are summed per user and business before the join with business means.
+    """
+    pairs = (
+        distinct_reviews(review, "user_id", "business_id", "stars").where(F.col("stars").isNotNull())
+        .groupBy("user_id", "business_id").agg(F.count(F.lit(1)).alias("n"), F.sum("stars").alias("total"))
+    )
+    means = pairs.groupBy(F.col("business_id").alias("rated")).agg((F.sum("total") / F.sum("n")).alias("mean_stars"))
+    per_user = (
+        pairs.where(F.col("user_id").isNotNull()).join(means, F.col("business_id").eqNullSafe(F.col("rated")))
+        .groupBy("user_id").agg(F.sum("n").alias("reviews"), (F.sum("total") / F.sum("n")).alias("avg_stars"),
+                                (F.sum(F.col("mean_stars") * F.col("n")) / F.sum("n")).alias("expected_stars"))
+    )
+    bias = F.col("avg_stars") - F.col("expected_stars")
+    return per_user.withColumn("bias", F.when(F.abs(bias) < 1e-9, 0.0).otherwise(bias))
+
+
+def run_user_rating_bias(spark: SparkSession, folder: str) -> DataFrame:
+    return user_rating_bias(read_raw(spark, folder, "review"))
+
+
 # --- city_top_businesses -----------------------------------------------------------
 
 def city_top_businesses(business: DataFrame, review: DataFrame, k: int = 10, min_reviews: int = 5) -> DataFrame:
