@@ -246,10 +246,8 @@ def find_classes(docs: DataFrame, key: str = "doc_id", text: str = "text", simil
     parts = connected_components(paired, pairs)
     grouped = cut_lineage(contents.join(parts.withColumnRenamed("component_id", "part"), F.col("content") == F.col("id")).select(
         "content", "part", "documents", "text_hash"))
-    texts = (
-        docs.select(text_hash(text).alias("text_hash"), F.col(text).alias("text"))
-        .join(grouped.select("text_hash"), "text_hash", "left_semi").groupBy("text_hash").agg(F.first("text").alias("text"))
-    )
+    # Copies are dropped where they are read, so that none of them meet in one task.
+    texts = docs.select(text_hash(text).alias("text_hash"), F.col(text).alias("text")).groupBy("text_hash").agg(F.first("text").alias("text"))
     listed = F.arrow_udf(lambda words: pa.array([shingles(own).astype(np.int64) for own in _lists(words)], pa.list_(pa.int64())), "array<long>")
     members = grouped.join(texts, "text_hash").select("part", "content", "documents", listed(word_hashes(F.col("text"))).alias("shingles"))
     links = cut_lineage(exact_links(members, similarity))
