@@ -48,9 +48,6 @@ class Vocabulary:
 
     def __init__(self, pieces: dict[str, int], scores: list[float], texts: list[bytes], byte_ids: list[int]):
         self.pieces, self.scores, self.texts, self.byte_ids = pieces, scores, texts, byte_ids
-        self._prepare()
-
-    def _prepare(self) -> None:
         self._names = {i: piece for piece, i in self.pieces.items()} | {-1: ""}
         self._follows: dict[int, bool] = {}
         self._words: dict[str, tuple[int, ...]] = {}
@@ -61,12 +58,8 @@ class Vocabulary:
                 node = node.setdefault(letter, {})
             node[0] = i
 
-    def __getstate__(self):
-        return self.pieces, self.scores, self.texts, self.byte_ids
-
-    def __setstate__(self, state):
-        self.pieces, self.scores, self.texts, self.byte_ids = state
-        self._prepare()
+    def __reduce__(self):
+        return _held_vocabulary, (self.pieces, self.scores, self.texts, self.byte_ids)
 
     def _merge(self, text: str) -> list[str]:
         """``text`` after all merges, best score first, leftmost of equals."""
@@ -150,6 +143,16 @@ class Vocabulary:
         return b"".join(map(self.texts.__getitem__, ids.tolist())).decode("utf-8", "replace").removeprefix(" ")
 
 
+_held: list[Vocabulary] = []
+
+
+def _held_vocabulary(*parts) -> Vocabulary:
+    """The vocabulary of these parts, which a worker keeps from task to task with the words it has seen."""
+    if not _held or (_held[0].pieces, _held[0].scores, _held[0].texts, _held[0].byte_ids) != parts:
+        _held[:] = [Vocabulary(*parts)]
+    return _held[0]
+
+
 def load_vocabulary(model_file: str) -> Vocabulary:
     """Read a byte-pair SentencePiece model with byte fallback."""
     with open(model_file, "rb") as f:
@@ -188,7 +191,8 @@ def encoder(vocabulary: Vocabulary):
         values = pa.array(np.frombuffer(ids, np.int32) if ids else np.zeros(0, np.int32))
         return pa.ListArray.from_arrays(pa.array(ends), values, mask=texts.is_null() if texts.null_count else None)
 
-    return F.arrow_udf(encode, "array<int>")
+    # Spark repeats a deterministic function for every use of its result.
+    return F.arrow_udf(encode, "array<int>").asNondeterministic()
 
 
 def decoder(vocabulary: Vocabulary):
