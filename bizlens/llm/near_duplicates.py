@@ -21,8 +21,6 @@ out and gives the final classes: texts connected by links.
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
