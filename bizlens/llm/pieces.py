@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 SPACE = "\u2581"
 MODEL_FILE = "piece_bpe_32k.model"
 #: Words, and pairs of pieces, that a worker remembers before it starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 #: No piece has more characters.
 LONGEST = 16
 #: Characters between two looks for a common boundary.
@@ -83,41 +83,46 @@ class Vocabulary:
         """The ids of ``text``, each as soon as it is final."""
         follows, endings, many = self._follows, self._endings, len(self.scores)
         last, starts, base = [-1], [0], 0  # the survivor's last piece and its start, for each position from base on
-        for end in range(1, len(text) + 1):
-            node, start, chosen = endings, end, -1
-            while start > base:
-                start -= 1
-                node = node.get(text[start])
-                if node is None:
-                    break
-                if 0 in node:
-                    piece, before = node[0], last[start - base]
-                    fits = follows.get(before * many + piece)
-                    if fits is None:
-                        if len(follows) >= REMEMBERED:
-                            follows.clear()
-                        fits = follows[before * many + piece] = self._may_follow(before, piece)
-                    if fits:
-                        chosen = piece
+        for done in range(0, len(text), STRIDE):
+            stop = min(done + STRIDE, len(text))
+            for end in range(done + 1, stop + 1):
+                node = endings
+                for start in range(end - 1, base - 1, -1):
+                    node = node.get(text[start])
+                    if node is None:
+                        last.append(-1)
+                        starts.append(end - 1)
                         break
-            last.append(chosen)
-            starts.append(start if chosen >= 0 else end - 1)
-            if end % STRIDE == 0 or end == len(text):
-                paths = {end} if end == len(text) else set(range(max(base, end - LONGEST), end + 1))
-                while len(paths) > 1:
-                    furthest = max(paths)
-                    paths.remove(furthest)
-                    paths.add(starts[furthest - base])
-                boundary = at = paths.pop()
-                final = []
-                while at > base:
-                    piece, at = last[at - base], starts[at - base]
-                    if piece >= 0:
-                        final.append(piece)
-                    else:
-                        final.extend(self.byte_ids[b] for b in reversed(text[at].encode()))
-                yield from reversed(final)
-                last, starts, base = last[boundary - base:], starts[boundary - base:], boundary
+                    if 0 in node:
+                        piece = node[0]
+                        step = last[start - base] * many + piece
+                        fits = follows.get(step)
+                        if fits is None:
+                            if len(follows) >= REMEMBERED:
+                                follows.clear()
+                            fits = follows[step] = self._may_follow(last[start - base], piece)
+                        if fits:
+                            last.append(piece)
+                            starts.append(start)
+                            break
+                else:
+                    last.append(-1)
+                    starts.append(end - 1)
+            paths = {stop} if stop == len(text) else set(range(max(base, stop - LONGEST), stop + 1))
+            while len(paths) > 1:
+                furthest = max(paths)
+                paths.remove(furthest)
+                paths.add(starts[furthest - base])
+            boundary = at = paths.pop()
+            final = []
+            while at > base:
+                piece, at = last[at - base], starts[at - base]
+                if piece >= 0:
+                    final.append(piece)
+                else:
+                    final.extend(self.byte_ids[b] for b in reversed(text[at].encode()))
+            yield from reversed(final)
+            last, starts, base = last[boundary - base:], starts[boundary - base:], boundary
 
     def encode(self, text: str, into: array) -> None:
         """Append the ids of ``text``."""
@@ -138,9 +143,6 @@ class Vocabulary:
                 into.extend(ids)
             start = end
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The text of ``ids``, without the space that encoding puts before it."""
-        return b"".join(map(self.texts.__getitem__, ids.tolist())).decode("utf-8", "replace").removeprefix(" ")
 
 
 _held: list[Vocabulary] = []
@@ -179,6 +181,11 @@ def default_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
     return load_vocabulary(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], MODEL_FILE))
 
 
+def decode(texts: list[bytes], ids: np.ndarray) -> str:
+    """The text of ``ids``, whose pieces are ``texts``, without the space that encoding puts before it."""
+    return b"".join(map(texts.__getitem__, ids.tolist())).decode("utf-8", "replace").removeprefix(" ")
+
+
 def encoder(vocabulary: Vocabulary):
     """A column function from a text to its ids."""
 
@@ -188,7 +195,7 @@ def encoder(vocabulary: Vocabulary):
             if text.is_valid:
                 vocabulary.encode(text.as_py(), ids)
             ends[i + 1] = len(ids)
-        values = pa.array(np.frombuffer(ids, np.int32) if ids else np.zeros(0, np.int32))
+        values = pa.Array.from_buffers(pa.int32(), len(ids), [None, pa.py_buffer(ids)])
         return pa.ListArray.from_arrays(pa.array(ends), values, mask=texts.is_null() if texts.null_count else None)
 
     # Spark repeats a deterministic function for every use of its result.
@@ -197,11 +204,12 @@ def encoder(vocabulary: Vocabulary):
 
 def decoder(vocabulary: Vocabulary):
     """A column function from ids to their text."""
+    texts = vocabulary.texts
 
-    def decode(lists: pa.Array) -> pa.Array:
-        return pa.array([vocabulary.decode(ids.values.to_numpy(zero_copy_only=False)) if ids.is_valid else None for ids in lists], pa.string())
+    def join(lists: pa.Array) -> pa.Array:
+        return pa.array((decode(texts, ids.values.to_numpy(zero_copy_only=False)) if ids.is_valid else None for ids in lists), pa.string())
 
-    return F.arrow_udf(decode, "string")
+    return F.arrow_udf(join, "string")
 
 
 def with_pieces(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", into: str = "ids") -> DataFrame:
