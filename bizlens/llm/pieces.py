@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 SPACE = "\u2581"
 MODEL_FILE = "piece_bpe_32k.model"
-#: Words, and pairs of pieces, that a worker remembers before it starts anew.
+#: Words, and pairs of pieces, that a task remembers before it starts anew.
 REMEMBERED = 250_000
 #: No piece has more characters.
 LONGEST = 16
@@ -59,7 +59,7 @@ class Vocabulary:
             node[0] = i
 
     def __reduce__(self):
-        return _held_vocabulary, (self.pieces, self.scores, self.texts, self.byte_ids)
+        return Vocabulary, (self.pieces, self.scores, self.texts, self.byte_ids)
 
     def _merge(self, text: str) -> list[str]:
         """``text`` after all merges, best score first, leftmost of equals."""
@@ -145,16 +145,6 @@ class Vocabulary:
 
 
 
-_held: list[Vocabulary] = []
-
-
-def _held_vocabulary(*parts) -> Vocabulary:
-    """The vocabulary of these parts, which a worker keeps from task to task with the words it has seen."""
-    if not _held or (_held[0].pieces, _held[0].scores, _held[0].texts, _held[0].byte_ids) != parts:
-        _held[:] = [Vocabulary(*parts)]
-    return _held[0]
-
-
 def load_vocabulary(model_file: str) -> Vocabulary:
     """Read a byte-pair SentencePiece model with byte fallback."""
     with open(model_file, "rb") as f:
