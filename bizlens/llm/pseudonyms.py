@@ -8,7 +8,8 @@ the same pseudonym in every document, different values get different ones, and
 the result has the same separators and again a valid check digit or date.
 
 The other text stays as it is.  Null texts stay null.  What fails validation,
-such as a date of February 30, is left alone.
+such as a date of February 30, is left alone, unless a shorter or another value
+begins in it, as where a card number is followed by its expiry date.
 """
 
 from __future__ import annotations
@@ -28,14 +29,18 @@ ROUNDS = 8
 FIRST_DAY, LAST_DAY = dt.date(1900, 1, 1).toordinal(), dt.date(2099, 12, 31).toordinal()
 RESULT = "text string, found array<string>"
 
-PERSONAL = re.compile(r"""
-    (?<![\w.%+-])(?P<email>[\w.%+-]+)@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}
-  | (?<![\w.])(?P<address>\d{1,3}(?:\.\d{1,3}){3})(?!\.?\w)
-  | (?<![\w-])(?P<date>\d{4}-\d\d-\d\d|\d\d?/\d\d?/\d{4}|\d\d?\.\d\d?\.\d{4})(?![\w-])
-  | (?<![\w-])(?P<social>\d{3}-\d\d-\d{4})(?![\w-])
-  | (?<![\w+-])(?P<card>\d(?:[ -]?\d){12,18})(?![\w-])
-  | (?<![\w-])(?P<phone>(?:\+?1[ .-]?)?(?:\(\d{3}\)[ ]?|\d{3}[.-])\d{3}[ .-]\d{4}|\+[1-9]\d{0,2}(?:[ ./()-]{0,2}\d){7,12})(?![\w-])
-""", re.X | re.A)
+#: Patterns of values, the first to be tried first.  A card number that goes on in other numbers has several lengths, the longest first.
+FORMATS = [
+    ("email", r"(?<![\w.%+-])(?P<email>[\w.%+-]+)@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}"),
+    ("address", r"(?<![\w.])(?P<address>\d{1,3}(?:\.\d{1,3}){3})(?!\.?\w)"),
+    ("date", r"(?<![\w-])(?P<date>\d{4}-\d\d-\d\d|\d\d?/\d\d?/\d{4}|\d\d?\.\d\d?\.\d{4})(?![\w-])"),
+    ("social", r"(?<![\w-])(?P<social>\d{3}-\d\d-\d{4})(?![\w-])"),
+    *(("card", rf"(?<![\w+])(?<![A-Za-z_]-)(?P<card>\d(?:[ -]?\d){{{n - 1}}})(?!\w|-[A-Za-z_])") for n in range(19, 12, -1)),
+    ("phone", r"(?<![\w-])(?P<phone>(?:\+?1[ .-]?)?(?:\(\d{3}\)[ ]?|\d{3}[.-])\d{3}[ .-]\d{4}|\+[1-9]\d{0,2}(?:[ ./()-]{0,2}\d){7,12})(?![\w-])"),
+]
+PATTERNS = [(kind, re.compile(pattern, re.A)) for kind, pattern in FORMATS]
+#: Finds where a value may begin.
+PERSONAL = re.compile("|".join(re.sub(r"\?P<\w+>", "?:", pattern) for _, pattern in FORMATS), re.A)
 MAY_HOLD = re.compile("[0-9@]")
 
 
@@ -84,9 +89,15 @@ def _check_sum(digits: str) -> int:
 
 def _card(old: str, key: bytes) -> str | None:
     digits = re.sub(r"\D", "", old)
-    if digits[0] not in "3456" or _check_sum(digits):
+    if _check_sum(digits):
+        return None
+    if digits[0] in "3456":
+        body = digits[0] + _permute_letters(digits[1:-1], [string.digits] * (len(digits) - 2), key, "card" + digits[0])
+    elif "2221" <= digits[:4] <= "2720":
+        least = 2221 * 10 ** (len(digits) - 5)
+        body = str(least + permute(int(digits[:-1]) - least, 500 * 10 ** (len(digits) - 5), key, "card2"))
+    else:
         return None
-    body = digits[0] + _permute_letters(digits[1:-1], [string.digits] * (len(digits) - 2), key, "card" + digits[0])
     return _put_digits(old, body + str(-_check_sum(body + "0") % 10))
 
 
@@ -96,12 +107,11 @@ def _phone(old: str, key: bytes) -> str | None:
     country = digits[:-10] if american else re.match(r"\+(\d*)", old)[1][:2]
     own = digits[len(country):]
     if american:
-        if own[0] in "01" or own[3] in "01":
-            return None
-        alphabets = ["23456789" if i in (0, 3) else string.digits for i in range(10)]
+        # Area codes and exchanges that begin with 0 or 1 aren't given out, but are written; they stay of that kind.
+        alphabets = [string.digits if i not in (0, 3) else "01" if c in "01" else "23456789" for i, c in enumerate(own)]
     else:
         alphabets = [string.digits if c == "0" or i else "123456789" for i, c in enumerate(own)]
-    return _put_digits(old, country + _permute_letters(own, alphabets, key, "phone" + ("1" if american else country)))
+    return _put_digits(old, country + _permute_letters(own, alphabets, key, "phone" + ("1" + "".join("01"[own[i] in "01"] for i in (0, 3)) if american else country)))
 
 
 def _social(old: str, key: bytes) -> str | None:
@@ -149,21 +159,30 @@ PSEUDONYM: dict[str, Callable[[str, bytes], str | None]] = {
     "email": _email, "address": _address, "date": _date, "social": _social, "card": _card, "phone": _phone}
 
 
+def _value_at(text: str, start: int, key: bytes) -> tuple[str, int, str] | None:
+    """The kind, end and pseudonym of the first valid value that begins at ``start``."""
+    for kind, pattern in PATTERNS:
+        match = pattern.match(text, start)
+        if match and (new := PSEUDONYM[kind](match[kind], key)) is not None:
+            return kind, match.end(kind), new
+    return None
+
+
 def pseudonymise(text: str, key: bytes) -> tuple[str, list[str]]:
     """``text`` with pseudonyms, and the kinds of values replaced, in order."""
     if not MAY_HOLD.search(text):
         return text, []
-    found = []
-
-    def replace(match: re.Match) -> str:
-        kind = match.lastgroup
-        new = PSEUDONYM[kind](match[kind], key)
-        if new is None:
-            return match[0]
+    found, parts, done, at = [], [], 0, 0
+    while match := PERSONAL.search(text, at):
+        value = _value_at(text, match.start(), key)
+        if value is None:
+            at = match.start() + 1
+            continue
+        kind, end, new = value
         found.append(kind)
-        return new + match[0][len(match[kind]):]
-
-    return PERSONAL.sub(replace, text), found
+        parts += text[done:match.start()], new
+        done = at = end
+    return "".join([*parts, text[done:]]), found
 
 
 def pseudonymiser(key: bytes):

@@ -37,6 +37,19 @@ def test_other_text_stays(text):
     assert pseudonyms.pseudonymise(text, KEY) == (text, [])
 
 
+@pytest.mark.parametrize(("text", "kept", "kinds"), [
+    ("+1 (017) 555-7713", r"\+1 \([01]\d\d\) [2-9]\d\d-\d{4}", ["phone"]), ("212-155-7713", r"[2-9]\d\d-[01]\d\d-\d{4}", ["phone"]),
+    ("4111 1111 1111 1111 123", r"4\d{3} \d{4} \d{4} \d{4} 123", ["card"]), ("4111 1111 1111 1111 12/27", r"4\d{3} \d{4} \d{4} \d{4} 12/27", ["card"]),
+    ("4111-1111-1111-1111-123", r"4\d{3}-\d{4}-\d{4}-\d{4}-123", ["card"]), ("12 10 4111 1111 1111 1111", r"12 10 4\d{3} \d{4} \d{4} \d{4}", ["card"]),
+    ("212-555-7713 2024", r"[2-9]\d\d-[2-9]\d\d-\d{4} 2024", ["phone"]), ("2223 0031 2200 3222", r"2[2-7]\d\d \d{4} \d{4} \d{4}", ["card"]),
+])
+def test_numbers_beside_others_and_rare_ones(text, kept, kinds):
+    # Numbers made up for the test, or published for testing payments.
+    new, found = pseudonyms.pseudonymise(text, KEY)
+    assert found == kinds and new != text and re.fullmatch(kept, new)
+    assert pseudonyms.pseudonymise(new, KEY)[1] == kinds
+
+
 def test_dates_stay_dates():
     for day in range(0, 40_000, 997):
         old = (dt.date(1900, 1, 1) + dt.timedelta(day)).isoformat()
