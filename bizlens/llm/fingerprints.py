@@ -3,7 +3,7 @@
 A text's paragraphs are cut into clauses, each with the white space after it,
 so that nothing of the text is lost.  Every clause is hashed to a wide vector
 of -1 and 1, and the fingerprint is the sum of the vectors, each coordinate
-modulo 2^16.  It doesn't depend on the order of clauses; adding or removing
+modulo 2^32, more than a text can have clauses.  It doesn't depend on the order of clauses; adding or removing
 clauses adds or subtracts their fingerprint; and equal texts have equal
 fingerprints.  As the products of unlike vectors cancel out, the scalar
 product of two fingerprints estimates how many clauses the texts share, which
@@ -21,15 +21,15 @@ from pyspark.sql import functions as F
 
 #: Coordinates of a fingerprint: two 64-bit hashes of a clause give their signs.
 WIDTH = 128
-MODULUS = 1 << 16
+MODULUS = 1 << 32
 #: A clause ends after a mark and the white space behind it, before a capital after white space, or with its line.
 CLAUSE_END = r"(?<=\p{Punct}\s)|(?<=\s)(?=\p{Lu})|(?<=\n)"
 
 
 
 def _wrap(x: Column) -> Column:
-    """``x`` modulo 2^16 as a 16-bit integer, -2^15 to 2^15 - 1."""
-    return (F.pmod(x + MODULUS // 2, F.lit(MODULUS)) - MODULUS // 2).cast("smallint")
+    """``x`` modulo 2^32 as a 32-bit integer, -2^31 to 2^31 - 1."""
+    return (F.pmod(x + MODULUS // 2, F.lit(MODULUS)) - MODULUS // 2).cast("int")
 
 
 def fingerprints(texts: DataFrame, keys: list[str], text: str = "text") -> DataFrame:
@@ -46,12 +46,12 @@ def fingerprints(texts: DataFrame, keys: list[str], text: str = "text") -> DataF
 
 def add(a: Column, b: Column) -> Column:
     """The fingerprint of two texts' clauses together."""
-    return F.zip_with(a, b, lambda x, y: _wrap(x.cast("int") + y))
+    return F.zip_with(a, b, lambda x, y: _wrap(x.cast("long") + y))
 
 
 def subtract(a: Column, b: Column) -> Column:
     """The fingerprint of what is left of ``a`` when the clauses of ``b`` are removed."""
-    return F.zip_with(a, b, lambda x, y: _wrap(x.cast("int") - y))
+    return F.zip_with(a, b, lambda x, y: _wrap(x.cast("long") - y))
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -62,5 +62,5 @@ def likeness(a: Column, b: Column) -> Column:
 
 
 def as_text(fingerprint: Column) -> Column:
-    """Four hexadecimal digits for each coordinate."""
-    return F.array_join(F.transform(fingerprint, lambda x: F.lpad(F.hex(F.pmod(x.cast("int"), F.lit(MODULUS))), 4, "0")), "")
+    """Eight hexadecimal digits for each coordinate."""
+    return F.array_join(F.transform(fingerprint, lambda x: F.lpad(F.hex(F.pmod(x.cast("long"), F.lit(MODULUS))), 8, "0")), "")
