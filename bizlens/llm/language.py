@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizlens.llm.ngrams import gram_hashes, slices, text_bytes
-from bizlens.llm.sampling import bounded_sample, text_fold
+from bizlens.llm.sampling import bounded_sample_of_each, text_fold
 
 UNDETERMINED = "und"
 GRAM_SIZES = (2, 3, 4)
@@ -108,12 +108,13 @@ def _blocks(data: np.ndarray):
 
 
 def train(docs: DataFrame, text: str, lang: str, sample_key: Column, max_docs: int = 20_000) -> LanguageModel:
-    """Learn every language named in column ``lang`` from at most about ``max_docs`` texts.
+    """Learn every language named in column ``lang`` from at most about ``max_docs`` texts of each.
 
+    The sample is drawn for each language, so that rare ones are learned from tables of any size.
     Rows without a text or language teach nothing.  At least one row must have both.
     """
     rows = docs.select(sample_key.alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang"))
-    rows = bounded_sample(rows.where("text is not null and lang is not null"), F.col("key"), max_docs)
+    rows = bounded_sample_of_each(rows.where("text is not null and lang is not null"), F.col("key"), "lang", max_docs)
 
     def count(batches):
         for batch in batches:

@@ -36,6 +36,12 @@ def test_languages_and_spans(spark):
     assert language.with_language(made.documents(spark, []), model).count() == 0
 
 
+def test_rare_languages_are_learned(spark):
+    rows = [*((i, made.text(i, 1), "en", "a") for i in range(2_000)), (5_000, made.text(1, lang="de"), "de", "a"), (5_001, made.text(2, lang="ru"), "ru", "a")]
+    model = language.train(made.documents(spark, rows), "text", "lang", F.col("doc_id"), max_docs=20)
+    assert model.languages == ("de", "en", "ru")
+
+
 def test_labels_are_those_of_the_best_path():
     random = np.random.default_rng(2)
     lengths = np.array([0, 1, 6, 4, 0, 7])
