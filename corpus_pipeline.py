@@ -14,16 +14,13 @@ from pyspark.sql import functions as F
 from bizlens.llm import exact_dedup, language, mixing, near_duplicates, pieces
 from bizlens.workspace import Workspace
 
-#: A text whose main language covers less of it, or is less certain, isn't kept.
-LEAST_LANGUAGE_SCORE = 0.5
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a letter and those in no one language."""
+    """Drop documents of which no language is found; texts that mix languages are kept."""
     model = language.train(docs, "text", "lang", F.col("doc_id"))
     found = language.identify(model)(language.letters_only(F.col("text")))
     whole = docs.select(F.struct("*").alias("doc"), found.alias("found"))
-    return whole.where((F.col("found.lang") != language.UNDETERMINED) & (F.col("found.score") >= LEAST_LANGUAGE_SCORE)).select("doc.*")
+    return whole.where(F.col("found.lang") != language.UNDETERMINED).select("doc.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

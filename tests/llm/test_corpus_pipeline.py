@@ -21,3 +21,10 @@ def test_stages_on_odd_rows(spark, tmp_path):
     assert seen["exact_dedup"] < seen["language"] and seen["near_duplicates"] <= seen["exact_dedup"]
     assert docs.columns == [*columns, "ids"] and docs.where("size(ids) = 0").count() == 0
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == docs.count()
+
+
+def test_texts_of_several_languages_are_kept(spark):
+    mixed = " ".join(made.text(900 + i, 6, lang) for i, lang in enumerate(made.WORDS))
+    rows = [*((i, made.text(i, lang=lang), lang, "a") for i, lang in enumerate(list(made.WORDS) * 15)), (100, mixed, "en", "a"), (101, "12 !", "en", "a")]
+    kept = {r.doc_id for r in corpus_pipeline.keep_known_languages(spark, made.documents(spark, rows), "").collect()}
+    assert 100 in kept and 101 not in kept
