@@ -27,3 +27,15 @@ def pick_rows(docs: DataFrame, chosen: DataFrame, key: str, text: str) -> DataFr
     repeat = F.row_number().over(Window.partitionBy("key", "text_hash").orderBy("key"))
     named = whole.join(chosen.select("key", "text_hash"), ["key", "text_hash"])
     return named.withColumn("repeat", repeat).where("repeat = 1").select("doc.*")
+
+
+def join_unique(rows: DataFrame, known: DataFrame, key: str, uses: str) -> DataFrame:
+    """``rows`` joined to the one row of ``known`` with their ``key``; ``uses`` is how many rows have it.
+
+    Keys that more than a thousandth of all rows share, fewer than 1,000, are broadcast, so that their
+    rows stay where they are.  The others meet in a shuffle in which no key is large.
+    """
+    limit = rows.count() // 1_000
+    common = F.broadcast(known.where(F.col(uses) > limit).drop(uses))
+    others = rows.join(common.select(key), key, "left_anti").join(known.where(F.col(uses) <= limit).drop(uses), key)
+    return rows.join(common, key).unionByName(others)
