@@ -138,10 +138,10 @@ def json_object(line: Column) -> Column:
     """The line as a VARIANT, NULL unless it is one JSON object and nothing else.
 
     Spark stops reading at the end of the first value, so the line is read as
-    the first element of an array whose second element must be the one added here.
+    the first element of an array whose second and last element must be the one added here.
     """
     whole = F.try_parse_json(F.concat(F.lit("["), line, F.lit(f', "{_END}"]')))
-    alone = F.try_variant_get(whole, "$[1]", "string") == _END
+    alone = (F.try_variant_get(whole, "$[1]", "string") == _END) & F.try_variant_get(whole, "$[2]", "variant").isNull()
     return F.when(_kind(whole, "$[0]").startswith("OBJECT") & alone, F.try_variant_get(whole, "$[0]", "variant"))
 
 
