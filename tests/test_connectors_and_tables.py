@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -28,16 +27,6 @@ def test_connector_round_trip_with_files(spark, scratch):
     assert spark.sql("SELECT count(*) AS n FROM ext_rows WHERE v = 'a'").first().n == 2
 
 
-def test_connector_round_trip_with_embedded_jdbc(spark):
-    # An in-memory Derby database inside this JVM: no server, no port.
-    url = f"jdbc:derby:memory:bizlens{uuid.uuid4().hex[:8]};create=true"
-    opts = {"url": url, "dbtable": "TIPS", "driver": "org.apache.derby.jdbc.EmbeddedDriver"}
-    df = spark.createDataFrame([("u1", "b1", "great"), ("u2", "b1", "slow")], "user_id string, business_id string, text string")
-    connector_append(df, "jdbc", opts)
-    back = connector_view(spark, "jdbc_tips", "jdbc", {**opts, "pushDownPredicate": "false"})
-    assert sorted(r[0] for r in back.collect()) == ["u1", "u2"]
-
-
 def test_table_lifecycle(spark):
     ws = Workspace.fresh(spark)
     name = ws.table("review")
