@@ -4,7 +4,9 @@ A page is cut into flat text blocks at its block-level tags.  Each block is
 described by its words and link density, those of the blocks before and after
 it, and what it lies in: page furniture (menus, footers, sidebars, notices,
 adverts, forms, reader comments), known from element names, roles and the last
-word of class names, or an article.  A decision tree, trained on the labelled
+word of class names, or an article.  Class names such as ``has-sidebar`` or
+``tag-search`` tell what a page has or is about and don't count.  What holds most
+of a page's words and its headline is no furniture, whatever its name.  A decision tree, trained on the labelled
 blocks of ``LABELLED_BLOCKS``, tells which blocks are main text.
 
 Character references are decoded; white space within a block becomes one space
@@ -42,6 +44,9 @@ FURNITURE_NAMES = frozenset(
     "complementary consent contentinfo cookie cookies dialog disqus disclaimer footer form gdpr header hint links login masthead menu message meta modal nav "
     "navbar navigation newsletter notice notices notification pager pagination popup promo promotion recommended related replies reply respond "
     "search share sharing sidebar signup social sponsor sponsored subscribe subscription tags toolbar topbar widget widgets".split())
+COMMENT_NAMES = frozenset("comment comments commentlist disqus replies reply respond".split())
+#: First words of class names that tell what an element has or is about, not what it is.
+MODIFIERS = frozenset("has with without no not is tag category type format status".split())
 ARTICLE = frozenset("article main".split())
 ARTICLE_NAMES = frozenset("article articlebody content entry main post story text".split())
 
@@ -90,6 +95,10 @@ LABELLED_BLOCKS = """
    2 0.0    0 0.0    0 0.0 0 0  1   page of two words
   20 0.0   20 0.0   20 0.0 0 0  1   even paragraphs
    9 0.0   40 0.0    0 0.0 0 0  1   closing sentence
+  50 0.0    2 1.0    0 0.0 0 0  1   only paragraph, after a menu
+   1 0.0    0 0.0    4 0.0 0 0  1   headline before a short text
+   4 0.0    1 0.0    2 1.0 0 0  1   short text between a headline and a link
+   6 0.0    3 0.0    3 1.0 0 0  1   short text between a headline and a link
 """
 
 
@@ -126,24 +135,39 @@ def apply_tree(tree, rows: np.ndarray) -> np.ndarray:
     return np.where(rows[:, column] <= threshold, apply_tree(low, rows), apply_tree(high, rows))
 
 
-def _place(name: str, attributes: str, in_article: bool) -> tuple[bool, bool]:
-    """Whether an element is page furniture, and whether it is an article."""
-    furniture, article = name in FURNITURE or name == "header" and not in_article, name in ARTICLE
+def _place(name: str, attributes: str, in_article: bool) -> tuple[bool, bool, bool]:
+    """Whether an element is page furniture, whether it is reader comments, and whether it is an article."""
+    furniture, comments, article = name in FURNITURE or name == "header" and not in_article, False, name in ARTICLE
     if name not in ("html", "body"):
         for kind, *values in NAMES.findall(attributes):
             for value in "".join(values).lower().split():
-                known = [x for x in re.split(r"[^a-z]+", value) if x in FURNITURE_NAMES or x in ARTICLE_NAMES]
-                if known and known[-1] in FURNITURE_NAMES:
+                parts = [x for x in re.split(r"[^a-z]+", value) if x]
+                known = [x for x in parts if x in FURNITURE_NAMES or x in ARTICLE_NAMES]
+                if not known or parts[0] in MODIFIERS:
+                    continue
+                if known[-1] in FURNITURE_NAMES:
                     furniture = furniture or not (known[-1] == "header" and in_article)
-                elif known and kind.lower() != "role":
+                    comments = comments or known[-1] in COMMENT_NAMES
+                elif kind.lower() != "role":
                     article = True
-    return furniture, article
+    return furniture, comments, article
+
+
+class Furniture:
+    """An element that looks like page furniture, and what it holds."""
+
+    def __init__(self, name: str, comments: bool):
+        self.is_form, self.comments, self.words, self.has_headline = name == "form", comments, 0, False
+
+    def holds_the_page(self, words: int, all_inside: bool) -> bool:
+        """Whether it wraps the page's own text, of ``words`` in all; ``all_inside`` if no text is outside of furniture."""
+        return not self.comments and 2 * self.words > words and (self.has_headline or self.is_form and all_inside)
 
 
 def text_blocks(page: str) -> tuple[list[str], list[tuple[int, float, int, int]]]:
     """The texts of a page's blocks, and for each its words, link share and whether it is in furniture and in an article."""
     texts, facts = [], []
-    open_elements: list[tuple[str, bool, bool]] = [("", False, False)]
+    open_elements: list[tuple[str, tuple[Furniture, ...], bool]] = [("", (), False)]
     parts: list[str] = []
     linked, in_link, at = 0, False, 0
 
@@ -160,7 +184,10 @@ def text_blocks(page: str) -> tuple[list[str], list[tuple[int, float, int, int]]
         if text:
             words = text.count(" ") + 1
             texts.append(text)
-            facts.append((words, min(1.0, linked / words), *open_elements[-1][1:]))
+            _, inside, article = open_elements[-1]
+            facts.append((words, min(1.0, linked / words), inside, article))
+            for own in inside:
+                own.words += words
         parts.clear()
         linked = 0
 
@@ -183,12 +210,19 @@ def text_blocks(page: str) -> tuple[list[str], list[tuple[int, float, int, int]]
         elif name not in VOID:
             if name in OPEN_ENDED and open_elements[-1][0] in OPEN_ENDED:
                 open_elements.pop()
-            _, furniture, article = open_elements[-1]
-            own = _place(name, token[4], article)
-            open_elements.append((name, furniture or own[0], article or own[1]))
+            _, inside, in_article = open_elements[-1]
+            furniture, comments, article = _place(name, token[4], in_article)
+            if name in ("h1", "main") or name == "article" and not furniture:
+                for own in inside:
+                    own.has_headline = True
+            open_elements.append((name, (*inside, Furniture(name, comments)) if furniture else inside, in_article or article))
+            if furniture and name == "main":
+                open_elements[-1][1][-1].has_headline = True
     add(page[at:])
     close()
-    return texts, facts
+    own_words = sum(words for words, _, inside, _ in facts if not any(x.comments for x in inside))
+    all_inside = all(inside for _, _, inside, _ in facts)
+    return texts, [(words, links, any(not x.holds_the_page(own_words, all_inside) for x in inside), article) for words, links, inside, article in facts]
 
 
 def main_text(tree, page: str | None) -> str:

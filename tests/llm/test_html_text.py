@@ -29,6 +29,47 @@ def test_odd_pages(page, text):
     assert html_text.main_text(TREE, page) == text
 
 
+TEXT = "<h1>News of the day</h1><p>" + "Some words of the article. " * 9 + "</p><p>" + "More of them follow here. " * 7 + "</p>"
+MENU = "<nav><a href=x>Home</a> <a href=y>News</a></nav>"
+FOOTER = "<footer>Copyright 2020 by all of us</footer>"
+SIDE = "<div class='side-bar sidebar'><h3>Other</h3><p>Text at the side that is long enough to look like an article, really.</p></div>"
+COMMENTS = "<section class='comments'><h3>Comments</h3>" + "<article class='comment-body'><p>This is wrong and very long, said a reader of it today.</p></article>" * 15 + "</section>"
+
+
+@pytest.mark.parametrize("page", [
+    f"{MENU}{TEXT}{FOOTER}",
+    f"{MENU}<main class='has-sidebar'>{TEXT}</main>{SIDE}{FOOTER}",
+    f"{MENU}<div class='layout with-sidebar'><article>{TEXT}</article>{SIDE}</div>{FOOTER}",
+    f"{MENU}<article class='post has-comments'>{TEXT}</article>{COMMENTS}{FOOTER}",
+    f"<article class='post tag-search category-links'>{TEXT}</article>",
+    f"<form action=x>{MENU}{TEXT}{SIDE}{FOOTER}</form>",
+    f"<form action=x>{MENU}<main>{TEXT}</main></form>",
+    f"<div class='links'>{MENU}<div>{TEXT}</div></div>",
+    f"<div id='widgets'><main>{TEXT}</main></div>",
+    f"{MENU}<div>{TEXT}</div>{COMMENTS}{FOOTER}",
+    f"{MENU}<div>{TEXT}</div><form><h2>Sign up</h2><p>Get all our news by mail every day, for free.</p><input></form>",
+    f"{MENU}<article>{TEXT}</article><aside class='related'><article><h2>Teaser</h2><p>Read this story about nothing at all.</p></article></aside>",
+    f"<div class='site-header'>Our site</div>{MENU}<div class='entry-content'>{TEXT}</div><div class='site-footer'>Imprint</div>",
+    f"<div class='no-sidebar'><div class='post-body'>{TEXT}</div></div>",
+    f"<div role='banner'>Daily</div><div role='main'>{TEXT}</div><div role='contentinfo'>About us</div>",
+    f"<table><tr><td>{MENU}</td><td>{TEXT}</td></tr></table>",
+    f"<div id='cookie-notice'>We use cookies to make this site work.</div><section>{TEXT}</section>",
+    f"<ul class='menu'><li><a>One</a><li><a>Two</a></ul>{TEXT}<ul class='tags'><li><a>red</a></ul>",
+    f"{MENU}<article><header>{TEXT[:24]}</header>{TEXT[24:]}<div class='share-buttons share'>Send to a friend</div></article>",
+    f"<body class='page search'>{TEXT}</body>",
+])
+def test_layouts(page):
+    assert html_text.main_text(TREE, page) == html_text.main_text(TREE, f"<article>{TEXT}</article>")
+
+
+@pytest.mark.parametrize(("page", "text"), [
+    (f"{MENU}{FOOTER}{SIDE}", ""), (COMMENTS, ""), (f"<form>{MENU}<p>{'Words of the only paragraph. ' * 9}</p></form>", ("Words of the only paragraph. " * 9).strip()),
+    ("<h1>Big</h1><p>One two three four.</p><p><a>Link alone</a></p>", "Big\n\nOne two three four."),
+])
+def test_pages_with_little_text(page, text):
+    assert html_text.main_text(TREE, page) == text
+
+
 def test_labelled_blocks_are_learned():
     rows, labels = html_text.labelled_blocks()
     assert (html_text.apply_tree(TREE, rows) == labels).all()
