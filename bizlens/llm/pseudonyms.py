@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ROUNDS = 8
+#: Letters that are permuted together; longer names are permuted in linked blocks.
+LETTERS = 128
 FIRST_DAY, LAST_DAY = dt.date(1900, 1, 1).toordinal(), dt.date(2099, 12, 31).toordinal()
 RESULT = "text string, found array<string>"
 
@@ -50,12 +52,12 @@ def permute(value: int, size: int, key: bytes, tweak: str) -> int:
     A balanced Feistel network permutes the next power of four; numbers outside go through again.
     """
     half = max(1, ((size - 1).bit_length() + 1) // 2)
-    mask = (1 << half) - 1
+    mask, width = (1 << half) - 1, (half + 7) // 8
     while True:
         left, right = value >> half, value & mask
         for i in range(ROUNDS):
-            message = f"{tweak}|{size}|{i}|{right}".encode()
-            mixed = int.from_bytes(hashlib.blake2b(message, key=key, digest_size=16).digest(), "big")
+            message = f"{tweak}|{size:x}|{i}|".encode() + right.to_bytes(width, "big")
+            mixed = int.from_bytes(hashlib.blake2b(message, key=key, digest_size=max(16, width)).digest(), "big")
             left, right = right, left ^ mixed & mask
         value = left << half | right
         if value < size:
@@ -63,8 +65,20 @@ def permute(value: int, size: int, key: bytes, tweak: str) -> int:
 
 
 def _permute_letters(letters: str, alphabets: Iterable[str], key: bytes, tweak: str) -> str:
-    """Permute texts whose n-th character comes from the n-th alphabet."""
+    """Permute texts whose n-th character comes from the n-th alphabet.
+
+    Each block of a long text has a permutation that depends on all text before it, and the first one
+    depends on the blocks after it in their new form, so that texts that differ anywhere differ from the start.
+    """
     alphabets = list(alphabets)
+    if len(letters) > LETTERS:
+        blocks = [letters[i:i + LETTERS] for i in range(0, len(letters), LETTERS)]
+        before = hashlib.blake2b(key=key)
+        for i, block in enumerate(blocks[1:], 1):
+            before.update(blocks[i - 1].encode())
+            blocks[i] = _permute_letters(block, alphabets[i * LETTERS:(i + 1) * LETTERS], key, f"{tweak}|{before.hexdigest()}")
+        after = hashlib.blake2b("".join(blocks[1:]).encode(), key=key).hexdigest()
+        return "".join([_permute_letters(blocks[0], alphabets[:LETTERS], key, f"{tweak}|{after}"), *blocks[1:]])
     value, size = 0, 1
     for letter, alphabet in zip(letters, alphabets, strict=True):
         value, size = value * len(alphabet) + alphabet.index(letter), size * len(alphabet)
@@ -197,7 +211,7 @@ def pseudonymiser(key: bytes):
 
 
 def with_pseudonyms(docs: DataFrame, key: bytes, text: str = "text", into: str = "found") -> DataFrame:
-    """``docs`` with pseudonyms in ``text`` and a column ``into`` of the kinds of values replaced."""
+    """``docs`` with pseudonyms in ``text`` and a column ``into`` of the kinds of values replaced, in place of any column of that name."""
     converted = docs.select(F.struct("*").alias("doc"), pseudonymiser(key)(F.col(text)).alias("new"))
     own = [F.col("new.text").alias(text) if c == text else F.col("doc").getField(c).alias(c) for c in docs.columns if c != into]
     return converted.select(*own, F.col("new.found").alias(into))

@@ -32,6 +32,16 @@ def test_format_is_kept_and_equal_values_stay_equal(value, shape):
     assert pseudonyms.pseudonymise(new[1], KEY)[1] == found[:1]
 
 
+@pytest.mark.parametrize("length", [60, 100, 128, 129, 1_000, 5_000])
+def test_long_names_change_wholly_and_stay_linked(length):
+    name = "ab" * (length // 2) + "c" * (length % 2)
+    new, last, first = (pseudonyms.pseudonymise(f"{x}@example.com", KEY)[0].removesuffix("@example.com") for x in (name, name[:-1] + "z", "z" + name[1:]))
+    assert pseudonyms.pseudonymise(f"to {name}@example.com", KEY)[0] == f"to {new}@example.com"
+    for other in (name, last, first):
+        assert len(new) == len(other) and sum(a == b for a, b in zip(new[:60], other, strict=False)) < 15
+    assert len({new, last, first}) == 3
+
+
 @pytest.mark.parametrize("text", ["", "plain", "4111 1111 1111 1112", "2023-02-30", "300.1.1.1", "version 1.2.3", "000-12-3456", "order 12345", "a@b"])
 def test_other_text_stays(text):
     assert pseudonyms.pseudonymise(text, KEY) == (text, [])
