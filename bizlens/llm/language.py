@@ -59,8 +59,11 @@ class LanguageModel:
 
 
 def letters_only(text: Column) -> Column:
-    """Lower-case words of ``text``, with one space before, between and after them."""
-    return F.concat(F.lit(" "), F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{M}]+", " "), F.lit(" "))
+    """Lower-case words of ``text``, with spaces before, between and after them.
+
+    A word begins with a letter; marks that belong to none, such as those of emoji, are dropped.
+    """
+    return F.regexp_replace(F.concat(F.lit(" "), F.lower(F.coalesce(text, F.lit(""))), F.lit(" ")), r"[^\p{L}\p{M}]+\p{M}*", " ")
 
 
 def _words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -111,7 +114,8 @@ def train(docs: DataFrame, text: str, lang: str, sample_key: Column, max_docs: i
     """Learn every language named in column ``lang`` from at most about ``max_docs`` texts of each.
 
     The sample is drawn for each language, so that rare ones are learned from tables of any size.
-    Rows without a text or language teach nothing.  At least one row must have both.
+    Rows without a text or language teach nothing.  If no row has both, the model knows no
+    language, and every text is undetermined.
     """
     rows = docs.select(sample_key.alias("key"), F.col(text).alias("text"), F.col(lang).alias("lang"))
     rows = bounded_sample_of_each(rows.where("text is not null and lang is not null"), F.col("key"), "lang", max_docs)
@@ -139,7 +143,7 @@ def train(docs: DataFrame, text: str, lang: str, sample_key: Column, max_docs: i
     lang = np.array(counts["lang"].to_pylist(), object)
     languages = tuple(sorted(set(lang)))
     if not languages:
-        raise ValueError("no row has both a text with letters and a language")
+        return LanguageModel((), np.zeros((BUCKETS + 1, 0), np.float32), np.zeros((len(SCRIPT_NAMES), 0), bool))
     table = np.zeros((BUCKETS + len(SCRIPT_NAMES), len(languages)))
     table[counts["feature"].to_numpy(), np.searchsorted(languages, lang.astype(str))] = counts["n"].to_numpy()
     grams, scripts = table[:BUCKETS], table[BUCKETS:]
@@ -231,6 +235,8 @@ def identify(model: LanguageModel, penalty: float = 8.0):
     covers times the probability that its words are not the next best language.
     ``spans`` number the words of the text from 0.
     """
+    if not model.languages:
+        return lambda words: F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"), F.array().cast("array<struct<lang: string, first_word: int, words: int>>").alias("spans"))
     languages = [*model.languages, UNDETERMINED]
 
     def label(texts: pa.Array) -> pa.Array:
@@ -266,7 +272,7 @@ def identify(model: LanguageModel, penalty: float = 8.0):
 
 
 def with_language(docs: DataFrame, model: LanguageModel, text: str = "text", into: str = "language") -> DataFrame:
-    """``docs`` with a struct column ``into`` of (lang, score, spans)."""
+    """``docs`` with a struct column ``into`` of (lang, score, spans), in place of any column of that name."""
     return docs.withColumn(into, identify(model)(letters_only(F.col(text))))
 
 

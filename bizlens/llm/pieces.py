@@ -203,7 +203,7 @@ def decoder(vocabulary: Vocabulary):
 
 
 def with_pieces(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", into: str = "ids") -> DataFrame:
-    """``docs`` with a column ``into`` of the ids of ``text``."""
+    """``docs`` with a column ``into`` of the ids of ``text``, in place of any column of that name."""
     return docs.withColumn(into, encoder(vocabulary)(F.col(text)))
 
 

@@ -137,7 +137,11 @@ def fit(rows: list[tuple[np.ndarray, np.ndarray, int]], dimensions: int = 16, ep
 
 
 def train(docs: DataFrame, text: str, label: str, sample_key: str, max_docs: int = 8_000) -> QualityModel:
-    """Learn from at most about ``max_docs`` texts with a label of 0 or 1; there must be one of each."""
+    """Learn from at most about ``max_docs`` texts with a label of 0 or 1.
+
+    Where all have the same label, or there are none, every text has the same score: the share of good ones,
+    counted with one more text of each label.
+    """
     rows = docs.where(F.col(text).isNotNull() & F.col(label).isin(0, 1)).select(sample_key, F.col(text).alias("text"), F.col(label).alias("label"))
     sample = bounded_sample(rows, F.col(sample_key), max_docs).orderBy(sample_key)
     described = F.arrow_udf(_describe, "buckets array<int>, shares array<float>")
@@ -145,8 +149,9 @@ def train(docs: DataFrame, text: str, label: str, sample_key: str, max_docs: int
     rows = [
         (buckets.values.to_numpy(), shares.values.to_numpy(), label)
         for buckets, shares, label in zip(table["buckets"], table["shares"], table["label"].to_pylist(), strict=True) if len(buckets)]
-    if {label for *_, label in rows} != {0, 1}:
-        raise ValueError("the labelled texts must hold both good and bad ones")
+    good = sum(label for *_, label in rows)
+    if good in (0, len(rows)):
+        return QualityModel(np.zeros(BUCKETS + 1, np.float32), float(np.log((good + 1) / (len(rows) - good + 1))))
     return fit(rows)
 
 

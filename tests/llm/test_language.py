@@ -36,6 +36,21 @@ def test_languages_and_spans(spark):
     assert language.with_language(made.documents(spark, []), model).count() == 0
 
 
+def test_texts_without_a_letter_have_no_language(spark):
+    model = trained(spark)
+    texts = ["\u2764\ufe0f 1\ufe0f\u20e3", "\u0301", "\u0301 \u0301\u0302", "", "12 !", "\u2764\ufe0f"]
+    found = language.with_language(spark.createDataFrame([(x,) for x in texts], "text string"), model).collect()
+    assert [(r.language.lang, r.language.score, r.language.spans) for r in found] == [("und", 0, [])] * len(texts)
+    marked = "\u2764\ufe0f " + " \u2764\ufe0f ".join(made.text(3, lang="de").split())
+    assert language.with_language(spark.createDataFrame([(marked,)], "text string"), model).first().language.lang == "de"
+
+
+def test_without_labelled_texts_every_text_is_undetermined(spark):
+    model = language.train(made.documents(spark, [(1, "text", None, "a"), (2, None, "en", "a")]), "text", "lang", F.col("doc_id"))
+    found = language.with_language(made.documents(spark, made.ODD), model).collect()
+    assert len(found) == len(made.ODD) and {r.language.lang for r in found} == {"und"}
+
+
 def test_rare_languages_are_learned(spark):
     rows = [*((i, made.text(i, 1), "en", "a") for i in range(2_000)), (5_000, made.text(1, lang="de"), "de", "a"), (5_001, made.text(2, lang="ru"), "ru", "a")]
     model = language.train(made.documents(spark, rows), "text", "lang", F.col("doc_id"), max_docs=20)

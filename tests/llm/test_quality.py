@@ -28,10 +28,10 @@ def test_held_out_texts(spark):
     assert alone[0] == pytest.approx(good[0])
 
 
-def test_one_label_is_not_enough(spark):
-    docs = spark.createDataFrame([(1, "text", 1)], "doc_id long, text string, label int")
-    with pytest.raises(ValueError):
-        quality.train(docs, "text", "label", "doc_id")
+@pytest.mark.parametrize(("rows", "score"), [([(1, "text", 1)], 2 / 3), ([(1, "text", 0), (2, "other text", 0)], 1 / 4), ([], 1 / 2)])
+def test_without_both_labels_all_texts_score_alike(spark, rows, score):
+    model = quality.train(spark.createDataFrame(rows, "doc_id long, text string, label int"), "text", "label", "doc_id")
+    assert quality.score_texts(model, pa.array(["good", "", None])) == pytest.approx([score] * 3)
 
 
 def test_features_do_not_reach_into_the_next_text():
