@@ -16,8 +16,13 @@ from bizlens.workspace import Workspace
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents of which no language is found; texts that mix languages are kept."""
+    """Drop documents of which no language is found; texts that mix languages are kept.
+
+    If no document names its language, none can be found, and all documents are kept.
+    """
     model = language.train(docs, "text", "lang", F.col("doc_id"))
+    if not model.languages:
+        return docs
     found = language.identify(model)(language.letters_only(F.col("text")))
     whole = docs.select(F.struct("*").alias("doc"), found.alias("found"))
     return whole.where(F.col("found.lang") != language.UNDETERMINED).select("doc.*")
