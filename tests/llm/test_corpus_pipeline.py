@@ -23,6 +23,11 @@ def test_stages_on_odd_rows(spark, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == docs.count()
 
 
+def test_empty_table(spark, tmp_path):
+    made.documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
 def test_texts_of_several_languages_are_kept(spark):
     mixed = " ".join(made.text(900 + i, 6, lang) for i, lang in enumerate(made.WORDS))
     rows = [*((i, made.text(i, lang=lang), lang, "a") for i, lang in enumerate(list(made.WORDS) * 15)), (100, mixed, "en", "a"), (101, "12 !", "en", "a")]
