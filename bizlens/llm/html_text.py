@@ -13,6 +13,9 @@ Character references are decoded; white space within a block becomes one space
 and blocks are joined by an empty line.  Null and empty pages, and pages
 without main text, give the empty text.  Unclosed tags and comments end with
 the page.
+
+Each row is handled by itself, so repeated rows get the same result; an empty table gives an
+empty one.
 """
 
 from __future__ import annotations

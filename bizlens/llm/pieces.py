@@ -13,6 +13,9 @@ final and are written out.
 Null texts give null ids and null texts again; empty texts give no ids.
 Characters without a piece are written as their UTF-8 bytes.  The ids equal
 those of the SentencePiece library for the same model.
+
+Each row is handled by itself, so repeated rows get the same result; an empty table gives an
+empty one.
 """
 
 from __future__ import annotations

@@ -10,6 +10,9 @@ the result has the same separators and again a valid check digit or date.
 The other text stays as it is.  Null texts stay null.  What fails validation,
 such as a date of February 30, is left alone, unless a shorter or another value
 begins in it, as where a card number is followed by its expiry date.
+
+Each row is handled by itself, so repeated rows get the same result; an empty table gives an
+empty one.
 """
 
 from __future__ import annotations

@@ -13,6 +13,9 @@ scoring is a sum of looked-up weights over the whole text.
 Null and empty texts have no features and get the score of a text about which
 nothing is known.  Texts over ``BLOCK`` bytes are read in parts of that size;
 features across two parts aren't seen.
+
+Each row is handled by itself, so repeated rows get the same result; an empty table gives an
+empty one.
 """
 
 from __future__ import annotations
