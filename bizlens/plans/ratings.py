@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from bizlens.functions.categories import trim_unicode
 from bizlens.functions.dates import day_of, epoch_seconds, time_of
+from bizlens.operators.timeline import month_bucket, timeline_scan
 from bizlens.operators.topk import top_k_per_group
 from bizlens.sources.raw import read_raw
 
@@ -176,6 +177,42 @@ def run_rolling_rating_90d(spark: SparkSession, folder: str) -> DataFrame:
     return rolling_rating_90d(read_raw(spark, folder, "review"))
 
 
+# --- rating_turning_points -----------------------------------------------------------
+
+def rating_turning_points(review: DataFrame, least: int = 10) -> DataFrame:
+    """Per business, the time at which its stars changed most, with the reviews and mean stars before and from then on.
+
+    Any review's time parts the earlier reviews from the others; both sides need ``least`` reviews.  The
+    strength of a split is the variance it explains: the squared difference of the means times
+    the harmonic weight of the sides.  The strongest split counts, the earliest of equals.
+    Reviews of one second are summed first, and running totals are taken month by month, so no task sorts a whole business.
+    """
+    rated = (
+        distinct_reviews(review, "business_id", "stars", "date").where(F.col("stars").between(1, 5))
+        .select("business_id", time_of("date").alias("ts"), F.col("stars").cast("decimal(20,15)").alias("stars")).where(F.col("ts").isNotNull())
+        .groupBy("business_id", "ts").agg(F.count(F.lit(1)).alias("n"), F.sum("stars").alias("total"))
+        .withColumn("month", month_bucket(F.col("ts")))
+    )
+    whole = rated.groupBy("business_id").agg(F.sum("n").alias("reviews"), F.sum("total").alias("stars")).where(F.col("reviews") >= 2 * least)
+    splits = timeline_scan(rated.join(whole, "business_id"), ["business_id"], ["ts"], "month", sums=["n", "total"])
+    before = F.col("n_cum") - F.col("n")
+    after = F.col("reviews") - before
+    stars_before = (F.col("total_cum") - F.col("total")).cast("double") / before
+    stars_after = (F.col("stars") - F.col("total_cum") + F.col("total")).cast("double") / after
+    sides = splits.where((before >= least) & (after >= least)).select(
+        "business_id", F.col("ts").alias("turned_at"), before.alias("reviews_before"), after.alias("reviews_after"),
+        stars_before.alias("stars_before"), stars_after.alias("stars_after"))
+    gap = F.col("stars_after") - F.col("stars_before")
+    weight = F.col("reviews_before") * F.col("reviews_after") / (F.col("reviews_before") + F.col("reviews_after"))
+    split = F.struct(*sides.columns[1:], F.round(gap * gap * weight, 6).alias("strength"))
+    order = F.struct(split["strength"], -epoch_seconds(F.col("turned_at")))
+    return sides.groupBy("business_id").agg(F.max_by(split, order).alias("best")).select("business_id", "best.*")
+
+
+def run_rating_turning_points(spark: SparkSession, folder: str) -> DataFrame:
+    return rating_turning_points(read_raw(spark, folder, "review"))
+
+
 # --- user_rating_bias ----------------------------------------------------------------
 
 def user_rating_bias(review: DataFrame) -> DataFrame:

@@ -77,7 +77,8 @@ class SnapshotTable:
 
     def commit(self, made: Snapshot) -> None:
         """Make ``made`` the last snapshot."""
-        append_table(self.spark.createDataFrame([tuple(vars(made).values())], LOG).coalesce(1), self.log)
+        row = [F.lit(getattr(made, f.name)).cast(f.dataType).alias(f.name) for f in LOG.fields]
+        append_table(self.spark.range(1, numPartitions=1).select(*row), self.log)
 
     def keep_last(self, count: int) -> None:
         """Remove all but the last ``count`` snapshots, and the pieces that no other snapshot holds."""
@@ -122,5 +123,6 @@ def append_batch(table: SnapshotTable, batch: str, rows: DataFrame,
         table.write_pieces((combine(whole) if combine else whole).withColumn("piece", F.lit(pieces[-1])))
         written = table.read_pieces(pieces[-1:]).count()
     count = table.read_pieces(pieces).count()
-    table.commit(Snapshot(last.snapshot + 1, batch, pieces, count - last.row_count, 0, count, last.rows_written + written, last.oldest))
+    number = last.snapshot + 1
+    table.commit(Snapshot(number, batch, pieces, count - last.row_count, 0, count, last.rows_written + written, max(last.oldest, number - keep + 1)))
     table.keep_last(keep)

@@ -33,11 +33,11 @@ def test_events_of_one_second_stay_in_one_session(spark, broadcast):
 def test_reviews_nearly_400_days_late_count(spark, scratch, aggregate):
     newest = dt.datetime(2021, 6, 6, 12)
     ws = Workspace.fresh(spark)
+    key = "day" if aggregate is SR.daily_counts else "window_start"
     for i, time in enumerate([newest, newest + dt.timedelta(seconds=1), newest + dt.timedelta(hours=1) - dt.timedelta(days=400)]):
         spark.createDataFrame([(f"r{i}", "u", "b", 4.0, str(time), "x", 0, 0, 0)], RAW_REVIEW).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
-        SR.run_to_end(SR.start_update_query(aggregate(SR.review_stream(spark, f"{scratch}/in")), ws.path("sink"), ws.path("progress")))
-    key = "day" if aggregate is SR.daily_counts else "window_start"
-    assert sum(r.reviews for r in SR.snapshot(spark, ws.path("sink"), ["business_id", key]).collect()) == 3
+        SR.run_to_end(SR.start_update_query(aggregate(SR.review_stream(spark, f"{scratch}/in")), ws.table("result"), ["business_id", key], ws.path("progress")))
+    assert sum(r.reviews for r in SR.snapshot(spark, ws.table("result"), ["business_id", key]).collect()) == 3
 
 
 def test_a_final_line_break_is_not_part_of_a_full_match(spark):
