@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bizlens.functions.categories import category_set
+from bizlens.operators.topk import top_k_per_group
 from bizlens.plans.ratings import distinct_reviews
 from bizlens.sources.raw import read_raw
+from bizlens.workspace import cut_lineage
 
 # Mean Earth radius in km for the haversine distance.
 EARTH_RADIUS_KM = 6371.0088
@@ -107,3 +111,53 @@ def nearby_business_pairs(business: DataFrame, max_km: float = 0.2) -> DataFrame
 
 def run_nearby_business_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return nearby_business_pairs(read_raw(spark, folder, "business"))
+
+
+def nearest_competitors(business: DataFrame, k: int = 5, first_km: float = 0.5, widen: float = 4.0) -> DataFrame:
+    """Per open business, the ``k`` nearest open businesses that share a category, however far away.
+
+    Businesses lie in cubes of space, so neither the poles nor the antimeridian need care.  Each looks for competitors
+    in its own cube and the 26 around it, which hold everyone within a cube's width.  Those that find ``k``
+    within it are done; the others look again in cubes ``widen`` times as wide, until a cube holds the Earth.
+    Dense places so stay within narrow cubes, and only remote or rare businesses look far.
+    """
+    places = _located(business.where(F.col("is_open") == 1), "stars", "categories").withColumn("category", F.explode(category_set("categories")))
+    lat, lon = F.radians("latitude"), F.radians("longitude")
+    points = F.struct((F.cos(lat) * F.cos(lon)).alias("x"), (F.cos(lat) * F.sin(lon)).alias("y"), F.sin(lat).alias("z"))
+    places = cut_lineage(places.select("business_id", "latitude", "longitude", "stars", "category", points.alias("point")))
+    theirs = places.select(F.col("business_id").alias("competitor_id"), F.col("latitude").alias("lat"), F.col("longitude").alias("lon"),
+                           F.col("stars").alias("their_stars"), "category", "point")
+    found, waiting, width = [], places, first_km
+    while True:
+        last = width > 2 * EARTH_RADIUS_KM
+
+        def cube(axis: str, offset: int = 0) -> Column:
+            return (F.floor(F.col("point")[axis] * EARTH_RADIUS_KM / width) + offset).cast("long")
+
+        around = [F.explode(F.array(*[cube(axis, d) for d in (-1, 0, 1)])).alias(axis) for axis in "xyz"]
+        looking = waiting
+        for column, axis in zip(around, "xyz"):
+            looking = looking.select("*", column)
+        pairs = looking.drop("point").join(theirs.select("*", *[cube(axis).alias(axis) for axis in "xyz"]).drop("point"), ["category", "x", "y", "z"]) \
+            .where(F.col("business_id") != F.col("competitor_id")) \
+            .groupBy("business_id", "competitor_id", "latitude", "longitude", "lat", "lon", "stars", "their_stars") \
+            .agg(F.count(F.lit(1)).cast("int").alias("shared_categories"))
+        distance = F.round(haversine_km(F.col("latitude"), F.col("longitude"), F.col("lat"), F.col("lon")), 3)
+        near = pairs.select("business_id", "competitor_id", distance.alias("distance_km"), "shared_categories", (F.col("stars") - F.col("their_stars")).alias("stars_lead"))
+        best = cut_lineage(top_k_per_group(near, ["business_id"], [F.col("distance_km"), F.col("competitor_id")], k))
+        if last:
+            found.append(best)
+            break
+        # Distances are rounded to metres, so one rounding step below the width is sure to be complete.
+        done = best.where((F.col("rank") == k) & (F.col("distance_km") < width - 0.001)).select("business_id")
+        found.append(best.join(done, "business_id", "left_semi"))
+        waiting = cut_lineage(waiting.join(done, "business_id", "left_anti"))
+        if waiting.isEmpty():
+            break
+        width *= widen
+    whole = reduce(DataFrame.unionByName, found)
+    return whole.select("business_id", F.col("rank").cast("int"), "competitor_id", "distance_km", "shared_categories", "stars_lead")
+
+
+def run_nearest_competitors(spark: SparkSession, folder: str) -> DataFrame:
+    return nearest_competitors(read_raw(spark, folder, "business"))
