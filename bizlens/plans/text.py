@@ -9,7 +9,7 @@ texts in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizlens.functions.text import tokens
@@ -77,20 +77,22 @@ def run_approx_distinct_reviewers(spark: SparkSession, folder: str) -> DataFrame
     return approx_distinct_reviewers(read_raw(spark, folder, "review"))
 
 
-def approx_review_length_quantiles(business: DataFrame, review: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Per state: review count and the 50th, 90th and 99th percentile of review
-    length in words, from a mergeable quantile summary (rank error 1/accuracy)."""
+def approx_review_length_quantiles(business: DataFrame, review: DataFrame) -> DataFrame:
+    """Per state: review count and the 50th, 90th and 99th percentile of review length in words.
+
+    Reviews are counted per business and length before the join, so a busy business sends
+    one row for each length it has.  Lengths are few, so running counts over them give exact percentiles.
+    """
     states = business.select("business_id", "state").dropDuplicates(["business_id"])
-    r = distinct_reviews(review, "business_id", "text").select(
-        "business_id", F.size(tokens("text")).alias("words"))
-    j = r.join(states, "business_id", "left")
-    q = F.percentile_approx("words", [0.5, 0.9, 0.99], accuracy)
-    return j.groupBy("state").agg(F.count(F.lit(1)).alias("reviews"), q.alias("q")).select(
-        "state", "reviews",
-        F.col("q")[0].cast("bigint").alias("p50_words"),
-        F.col("q")[1].cast("bigint").alias("p90_words"),
-        F.col("q")[2].cast("bigint").alias("p99_words"),
+    lengths = distinct_reviews(review, "business_id", "text").select("business_id", F.size(tokens("text")).cast("bigint").alias("words"))
+    counted = (
+        lengths.groupBy("business_id", "words").agg(F.count(F.lit(1)).alias("n")).join(states, "business_id", "left")
+        .groupBy("state", "words").agg(F.sum("n").alias("n"))
     )
+    upto = Window.partitionBy("state").orderBy("words").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counted.withColumn("upto", F.sum("n").over(upto)).withColumn("reviews", F.sum("n").over(Window.partitionBy("state")))
+    return ranked.groupBy("state", "reviews").agg(*[
+        F.min(F.when(F.col("upto") * 100 >= F.col("reviews") * p, F.col("words"))).alias(f"p{p}_words") for p in (50, 90, 99)])
 
 
 def run_approx_review_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
