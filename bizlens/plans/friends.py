@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizlens.functions.categories import id_list
-from bizlens.operators.topk import top_k_per_group
+from bizlens.operators.shared import best_by_shared_partners, number_ids, with_ids
 from bizlens.sources.raw import read_raw
 from bizlens.workspace import cut_lineage
 
@@ -190,54 +190,24 @@ def friend_pagerank(users: DataFrame, damping: float = 0.85, tol: float = 1e-6,
     raise RuntimeError(f"ranks still change after {max_iter} iterations")
 
 
-def two_hop_pairs(adj: DataFrame, per_task: int = 256) -> DataFrame:
-    """(a, b) with a < b, once per common neighbour w (a - w - b), from adjacency (u, v).
-
-    A user with d friends is the middle of d * d paths, all keyed by that user
-    in a plain self-join.  Here the middle vertex's first leg is split into
-    ceil(d / per_task) salted slices and its second
-    leg is copied to every slice, so a popular user's paths are produced by
-    several tasks; each path is still produced exactly once.  The partition
-    count is set explicitly because the output is far larger than the input.
-    """
-    spark = adj.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    deg = adj.groupBy("u").agg(F.count(F.lit(1)).alias("d"))
-    salts = F.ceil(F.col("d") / per_task).cast("int")
-    mid = deg.select(F.col("u").alias("w"), salts.alias("k"))
-    first = adj.select(F.col("u").alias("a"), F.col("v").alias("w")).join(mid, "w") \
-        .withColumn("salt", F.pmod(F.xxhash64("a"), F.col("k")).cast("int")).drop("k")
-    second = adj.select(F.col("u").alias("w"), F.col("v").alias("b")).join(mid, "w") \
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("k") - 1))).drop("k")
-    joined = first.repartition(n, "w", "salt").join(second.repartition(n, "w", "salt"), ["w", "salt"])
-    # Common-neighbour counts are symmetric: keep each unordered pair once.
-    return joined.where(F.col("a") < F.col("b")).select("a", "b")
+def numbered_graph(users: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The users with their numbers (id, number), and the edges of G between numbers, both ways (u, v)."""
+    numbered = number_ids(vertices(users))
+    a, b = (numbered.select(F.col("id").alias(x), F.col("number").alias(f"{x}_number")) for x in "ab")
+    edges = graph_edges(users).join(a, "a").join(b, "b").select(F.col("a_number").alias("a"), F.col("b_number").alias("b"))
+    return numbered, _both_ways(edges)
 
 
 def friend_recommendations(users: DataFrame, k: int = 5, min_common: int = 2) -> DataFrame:
     """Up to ``k`` non-friends per user sharing at least ``min_common`` friends,
     by common friends descending, then id.
 
-    Common-neighbour counts come from the two-hop self-join of the edge
-    list; a very popular user's neighbour pairs are an inherent part of the
-    output, and adaptive execution splits such skewed join keys.
+    Friend lists, not pairs of users, are shuffled (see ``bizlens.operators.shared``).
     """
-    edges = graph_edges(users)
-    adj = _both_ways(edges)
-    two_hop = two_hop_pairs(adj)
-    pairs = two_hop.groupBy("a", "b").agg(F.count(F.lit(1)).alias("common_friends")) \
-        .where(F.col("common_friends") >= min_common) \
-        .join(edges, ["a", "b"], "left_anti")
-    both = F.array(
-        F.struct(F.col("a").alias("user_id"), F.col("b").alias("candidate_id"), "common_friends"),
-        F.struct(F.col("b").alias("user_id"), F.col("a").alias("candidate_id"), "common_friends"),
-    )
-    fresh = pairs.select(F.inline(both))
-    ranked = top_k_per_group(
-        fresh,
-        ["user_id"], [F.col("common_friends").desc(), F.col("candidate_id").asc()], k,
-    )
-    return ranked.select("user_id", F.col("rank").cast("int"), "candidate_id", "common_friends")
+    numbered, adjacent = numbered_graph(users)
+    links = adjacent.select(F.col("u").alias("item"), F.col("v").alias("partner"))
+    best = best_by_shared_partners(links, k, min_common, friends=True)
+    return with_ids(best, numbered, "user_id", "candidate_id").select("user_id", "rank", "candidate_id", F.col("shared").alias("common_friends"))
 
 
 def run_friend_edges(spark: SparkSession, folder: str) -> DataFrame:
