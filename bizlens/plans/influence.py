@@ -6,12 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizlens.functions.dates import epoch_seconds, time_of
-from bizlens.operators.topk import top_k_per_group
+from bizlens.operators.shared import best_by_shared_partners, number_ids, with_ids
 from bizlens.plans.friends import friend_edges
 from bizlens.sources.raw import read_raw
-
-#: Businesses of one user that are paired in one task.
-SLICE = 500
+from bizlens.workspace import cut_lineage
 
 
 def friend_led_reviews(users: DataFrame, review: DataFrame) -> DataFrame:
@@ -42,25 +40,17 @@ def run_friend_led_reviews(spark: SparkSession, folder: str) -> DataFrame:
 def also_reviewed_businesses(review: DataFrame, k: int = 10, least_shared: int = 2) -> DataFrame:
     """For each business, the ``k`` others whose reviewers are most alike by Jaccard similarity.
 
-    Only businesses and users with enough reviews to matter are paired: a business with fewer reviewers than
-    ``least_shared``, and a user of one business, can't add to any result.  The businesses of a very active user
-    are dealt to slices, so that many tasks share the work of pairing them.
+    Only businesses with enough reviewers to matter are compared: one with fewer than
+    ``least_shared`` can't add to any result.  Lists of businesses, not pairs, are shuffled (see ``bizlens.operators.shared``).
     """
     visits = review.where("user_id is not null and business_id is not null").select("user_id", "business_id").distinct()
     sizes = visits.groupBy("business_id").agg(F.count("*").alias("reviewers")).where(F.col("reviewers") >= least_shared)
-    visits = visits.join(sizes, "business_id")
-    slices = visits.groupBy("user_id").agg(F.count("*").alias("businesses")).where("businesses > 1").select(
-        "user_id", F.ceil(F.col("businesses") / SLICE).cast("int").alias("slices"))
-    visits = visits.join(slices, "user_id")
-    left = visits.select("user_id", F.pmod(F.xxhash64("business_id"), F.col("slices")).cast("int").alias("slice"), F.col("business_id").alias("a"), F.col("reviewers").alias("reviewers_a"))
-    right = visits.select("user_id", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"), F.col("business_id").alias("b"), F.col("reviewers").alias("reviewers_b"))
-    pairs = left.join(right, ["user_id", "slice"]).where("a < b").groupBy("a", "b", "reviewers_a", "reviewers_b").agg(F.count("*").alias("shared_reviewers"))
-    pairs = pairs.where(F.col("shared_reviewers") >= least_shared).withColumn(
-        "similarity", F.col("shared_reviewers") / (F.col("reviewers_a") + F.col("reviewers_b") - F.col("shared_reviewers")))
-    both = pairs.select(F.explode(F.array(F.struct(F.col("a").alias("business_id"), F.col("b").alias("similar_business_id")), F.struct(
-        F.col("b").alias("business_id"), F.col("a").alias("similar_business_id")))).alias("pair"), "shared_reviewers", "similarity").select("pair.*", "shared_reviewers", "similarity")
-    return top_k_per_group(both, ["business_id"], [F.desc("similarity"), F.col("similar_business_id")], k).select(
-        "business_id", "rank", "similar_business_id", "shared_reviewers", "similarity")
+    businesses, reviewers = number_ids(sizes.select(F.col("business_id").alias("id"))), number_ids(visits.select(F.col("user_id").alias("id")))
+    links = visits.join(businesses.select(F.col("id").alias("business_id"), F.col("number").alias("item")), "business_id") \
+        .join(reviewers.select(F.col("id").alias("user_id"), F.col("number").alias("partner")), "user_id").select("item", "partner")
+    best = best_by_shared_partners(cut_lineage(links), k, least_shared)
+    return with_ids(best, businesses, "business_id", "similar_business_id").select(
+        "business_id", "rank", "similar_business_id", F.col("shared").alias("shared_reviewers"), F.col("score").alias("similarity"))
 
 
 def run_also_reviewed_businesses(spark: SparkSession, folder: str) -> DataFrame:
