@@ -64,29 +64,27 @@ def friend_triangles(users: DataFrame) -> DataFrame:
     """Degree, triangles and local clustering coefficient per user.
 
     Edges are oriented from the lower to the higher (degree, id) end, so a
-    vertex's out-neighbours number at most about sqrt(2m); wedges are only
-    formed from out-neighbours, and each triangle is found exactly once, at
-    its lowest vertex, by a join against the edge set.
+    vertex's out-neighbours number at most about sqrt(2m).  Each edge then
+    compares the lists of both its ends; what they have in common closes a
+    triangle, found exactly once, at its lowest vertex.  Lists of numbers are shuffled, not pairs of ids.
     """
-    e = graph_edges(users)
-    adj = _both_ways(e)
+    numbered, adj = numbered_graph(users)
+    adj = cut_lineage(adj)
     deg = adj.groupBy("u").agg(F.count(F.lit(1)).alias("d"))
     ranked = adj.join(deg, "u").join(deg.select(F.col("u").alias("v"), F.col("d").alias("dv")), "v")
-    out = ranked.where(
-        (F.col("d") < F.col("dv")) | ((F.col("d") == F.col("dv")) & (F.col("u") < F.col("v")))
-    ).select("u", "v")
-    wedges = out.alias("x").join(out.alias("y"), (F.col("x.u") == F.col("y.u")) & (F.col("x.v") < F.col("y.v"))) \
-        .select(F.col("x.u").alias("u"), F.col("x.v").alias("p"), F.col("y.v").alias("q"))
-    closed = wedges.join(
-        e, (F.least("p", "q") == F.col("a")) & (F.greatest("p", "q") == F.col("b")), "left_semi")
-    per_vertex = closed.select(F.explode(F.array("u", "p", "q")).alias("id")).groupBy("id") \
-        .agg(F.count(F.lit(1)).alias("triangles"))
+    out = cut_lineage(ranked.where(F.struct("d", "u") < F.struct("dv", "v")).groupBy("u").agg(F.collect_list("v").alias("out")))
+    met = out.where(F.size("out") > 1).select("u", F.explode("out").alias("v"), F.col("out").alias("theirs")) \
+        .join(out.withColumnRenamed("u", "v"), "v").select("u", "v", F.array_intersect("theirs", "out").alias("closing")).where(F.size("closing") > 0)
+    found = lambda vertex, n: F.struct(vertex.alias("number"), n.alias("n"))
+    per_vertex = met.select(F.inline(F.concat(
+        F.array(found(F.col("u"), F.size("closing")), found(F.col("v"), F.size("closing"))), F.transform("closing", lambda w: found(w, F.lit(1)))))) \
+        .groupBy("number").agg(F.sum("n").alias("triangles"))
     d = F.coalesce(F.col("d"), F.lit(0))
     t = F.coalesce(F.col("triangles"), F.lit(0))
     return (
-        vertices(users)
-        .join(deg.withColumnRenamed("u", "id"), "id", "left")
-        .join(per_vertex, "id", "left")
+        numbered
+        .join(deg.withColumnRenamed("u", "number"), "number", "left")
+        .join(per_vertex, "number", "left")
         .select(
             F.col("id").alias("user_id"), d.alias("degree"), t.alias("triangles"),
             F.when(d >= 2, t / (d * (d - 1) / 2.0)).alias("clustering"),
