@@ -21,14 +21,12 @@ from bizlens.workspace import cut_lineage
 
 def word_counts_by_stars(review: DataFrame) -> DataFrame:
     """Per whole star level and term: occurrences and reviews containing it."""
-    # Dealt by review once, copies and a review's words are found without another shuffle.
-    r = distinct_reviews(review.repartition("review_id"), "stars", "text").where(F.col("stars").isin(*STAR_LEVELS))
-    per_review = (
-        r.select("review_id", F.col("stars").cast("int").alias("stars"), F.explode(tokens("text")).alias("term"))
-        .groupBy("review_id", "stars", "term").agg(F.count(F.lit(1)).alias("n"))
-    )
-    return per_review.groupBy("stars", "term").agg(
-        F.sum("n").alias("occurrences"), F.count(F.lit(1)).alias("documents"))
+    r = distinct_reviews(review, "stars", "text").where(F.col("stars").isin(*STAR_LEVELS))
+    # Sorted, a review's equal words are neighbours: the first of them counts the review, without a row kept for each review and word.
+    words = r.select(F.col("stars").cast("int").alias("stars"), F.array_sort(tokens("text")).alias("words"))
+    marked = F.transform("words", lambda word, i: F.struct(word.alias("term"), ((i == 0) | (F.get("words", i - 1) != word)).alias("first")))
+    return words.select("stars", F.inline(marked)).groupBy("stars", "term").agg(
+        F.count(F.lit(1)).alias("occurrences"), F.count_if("first").alias("documents"))
 
 
 def run_word_counts_by_stars(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 import regex
 
+from bizlens.plans.text import word_counts_by_stars
 from bizlens.plans import ratings, text
 from bizlens.sources.raw import read_raw
 
@@ -124,3 +125,11 @@ def test_stratified_sample_laws(spark, data_dir):
     kept = Counter(x.stars for x in a)
     for s, n in sizes.items():
         assert abs(kept[s] - 0.01 * n) <= 4 * math.sqrt(0.0099 * n) + 1
+
+
+def test_word_counts_keep_no_row_per_review_and_word(spark):
+    rows = [("a", 5.0, "Good good food. GOOD"), ("a", 5.0, "Good good food. GOOD"), ("b", 5.0, "food"), ("c", 1.0, "bad, bad food"), ("d", None, "food"), ("e", 1.0, "")]
+    counted = word_counts_by_stars(spark.createDataFrame(rows, "review_id string, stars double, text string"))
+    assert {tuple(r) for r in counted.collect()} == {(5, "good", 3, 1), (5, "food", 2, 2), (1, "bad", 2, 1), (1, "food", 1, 1)}
+    aggregates = [line for line in counted._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate [" in line]
+    assert not any("review_id" in line and "term" in line for line in aggregates)
