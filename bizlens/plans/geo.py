@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +18,7 @@ EARTH_RADIUS_KM = 6371.0088
 KM_PER_DEGREE = math.pi * EARTH_RADIUS_KM / 180.0
 
 
-def _located(business: DataFrame, *cols: str) -> DataFrame:
+def _located(business: DataFrame, *cols: str | Column) -> DataFrame:
     """One row per business with usable (non-NULL, non-NaN) coordinates."""
     ok = (F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
           & ~F.isnan("latitude") & ~F.isnan("longitude"))
@@ -113,50 +112,50 @@ def run_nearby_business_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return nearby_business_pairs(read_raw(spark, folder, "business"))
 
 
-def nearest_competitors(business: DataFrame, k: int = 5, first_km: float = 0.5, widen: float = 4.0) -> DataFrame:
+def nearest_competitors(business: DataFrame, k: int = 5, finest_km: float = 0.02) -> DataFrame:
     """Per open business, the ``k`` nearest open businesses that share a category, however far away.
 
-    Businesses lie in cubes of space, so neither the poles nor the antimeridian need care.  Each looks for competitors
-    in its own cube and the 26 around it, which hold everyone within a cube's width.  Those that find ``k``
-    within it are done; the others look again in cubes ``widen`` times as wide, until a cube holds the Earth.
-    Dense places so stay within narrow cubes, and only remote or rare businesses look far.
+    Businesses lie in cubes of space, so neither the poles nor the antimeridian need care.  Cubes of each level are twice
+    as wide as those of the level before, from ``finest_km`` until one on each side of the centre holds half of the Earth.  The first
+    cube around a business that holds ``k`` others of one of its categories tells how far the ``k`` nearest can be: no
+    farther than its diagonal.  So the next wider cube and those around it hold them all.  Dense places
+    stay within narrow cubes, and only remote or rare businesses look far.
+
+    Of many businesses on one spot, only the first ``k`` + 1 ids of each category can be among anybody's nearest, and
+    only those are looked at.
     """
-    places = _located(business.where(F.col("is_open") == 1), "stars", "categories").withColumn("category", F.explode(category_set("categories")))
+    top = math.ceil(math.log2(EARTH_RADIUS_KM / finest_km)) + 1
     lat, lon = F.radians("latitude"), F.radians("longitude")
-    points = F.struct((F.cos(lat) * F.cos(lon)).alias("x"), (F.cos(lat) * F.sin(lon)).alias("y"), F.sin(lat).alias("z"))
-    places = cut_lineage(places.select("business_id", "latitude", "longitude", "stars", "category", points.alias("point")))
-    theirs = places.select(F.col("business_id").alias("competitor_id"), F.col("latitude").alias("lat"), F.col("longitude").alias("lon"),
-                           F.col("stars").alias("their_stars"), "category", "point")
-    found, waiting, width = [], places, first_km
-    while True:
-        last = width > 2 * EARTH_RADIUS_KM
-
-        def cube(axis: str, offset: int = 0) -> Column:
-            return (F.floor(F.col("point")[axis] * EARTH_RADIUS_KM / width) + offset).cast("long")
-
-        around = [F.explode(F.array(*[cube(axis, d) for d in (-1, 0, 1)])).alias(axis) for axis in "xyz"]
-        looking = waiting
-        for column, axis in zip(around, "xyz"):
-            looking = looking.select("*", column)
-        pairs = looking.drop("point").join(theirs.select("*", *[cube(axis).alias(axis) for axis in "xyz"]).drop("point"), ["category", "x", "y", "z"]) \
-            .where(F.col("business_id") != F.col("competitor_id")) \
-            .groupBy("business_id", "competitor_id", "latitude", "longitude", "lat", "lon", "stars", "their_stars") \
-            .agg(F.count(F.lit(1)).cast("int").alias("shared_categories"))
-        distance = F.round(haversine_km(F.col("latitude"), F.col("longitude"), F.col("lat"), F.col("lon")), 3)
-        near = pairs.select("business_id", "competitor_id", distance.alias("distance_km"), "shared_categories", (F.col("stars") - F.col("their_stars")).alias("stars_lead"))
-        best = cut_lineage(top_k_per_group(near, ["business_id"], [F.col("distance_km"), F.col("competitor_id")], k))
-        if last:
-            found.append(best)
-            break
-        # Distances are rounded to metres, so one rounding step below the width is sure to be complete.
-        done = best.where((F.col("rank") == k) & (F.col("distance_km") < width - 0.001)).select("business_id")
-        found.append(best.join(done, "business_id", "left_semi"))
-        waiting = cut_lineage(waiting.join(done, "business_id", "left_anti"))
-        if waiting.isEmpty():
-            break
-        width *= widen
-    whole = reduce(DataFrame.unionByName, found)
-    return whole.select("business_id", F.col("rank").cast("int"), "competitor_id", "distance_km", "shared_categories", "stars_lead")
+    point = F.transform(F.array(F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)), lambda x: x * EARTH_RADIUS_KM)
+    places = cut_lineage(_located(business.where(F.col("is_open") == 1), "stars", category_set("categories").alias("categories")).withColumn("point", point))
+    listed = places.select("*", F.explode("categories").alias("category"))
+
+    def cube(level: Column) -> Column:
+        return F.transform("point", lambda x: F.floor(x / (F.lit(finest_km) * F.pow(F.lit(2.0), level))).cast("long"))
+
+    cubes = F.inline(F.transform(F.sequence(F.lit(0), F.lit(top)), lambda level: F.struct(level.alias("level"), cube(level).alias("cube"))))
+    seen = cut_lineage(top_k_per_group(listed, ["category", "latitude", "longitude"], [F.col("business_id")], k + 1).drop("rank"))
+    crowded = seen.select("category", "point", cubes).groupBy("category", "level", "cube").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > k)
+    # Tables grow when they are exploded, more than Spark expects, so none is broadcast.
+    near = listed.select("business_id", "category", "point", cubes).join(crowded.hint("merge"), ["category", "level", "cube"]) \
+        .groupBy("business_id").agg(F.min("level").alias("near"))
+    level = F.least(F.coalesce("near", F.lit(top)) + 1, F.lit(top))
+    looking = listed.join(near.hint("merge"), "business_id", "left").withColumn("level", level)
+    around = F.array(*[F.array(*map(F.lit, (x, y, z))) for x in (-1, 0, 1) for y in (-1, 0, 1) for z in (-1, 0, 1)])
+    looking = looking.withColumn("cube", F.explode(F.transform(around, lambda step: F.zip_with(cube(F.col("level")), step, lambda x, d: x + d))))
+    theirs = seen.select(F.col("business_id").alias("competitor_id"), F.col("latitude").alias("lat"), F.col("longitude").alias("lon"),
+                         F.col("stars").alias("their_stars"), F.col("categories").alias("their_categories"), "category", F.col("point").alias("their_point"), "point", cubes).drop("point")
+    apart = F.aggregate(F.zip_with("point", "their_point", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda total, x: total + x)
+    reach = F.lit(finest_km) * F.pow(F.lit(2.0), F.col("level"))
+    shared = F.array_intersect("categories", "their_categories")
+    # Two businesses meet in each category that they share; the first one counts.
+    pairs = looking.join(theirs.hint("merge"), ["category", "level", "cube"]).where(
+        (F.col("business_id") != F.col("competitor_id")) & ((F.col("level") == top) | (apart <= reach * reach))).where(shared[0] == F.col("category"))
+    distance = F.round(haversine_km(F.col("latitude"), F.col("longitude"), F.col("lat"), F.col("lon")), 3)
+    found = pairs.select("business_id", "competitor_id", distance.alias("distance_km"), F.size(shared).alias("shared_categories"),
+                         (F.col("stars") - F.col("their_stars")).alias("stars_lead"))
+    best = top_k_per_group(found, ["business_id"], [F.col("distance_km"), F.col("competitor_id")], k)
+    return best.select("business_id", F.col("rank").cast("int"), "competitor_id", "distance_km", "shared_categories", "stars_lead")
 
 
 def run_nearest_competitors(spark: SparkSession, folder: str) -> DataFrame:

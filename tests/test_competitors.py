@@ -19,3 +19,15 @@ def test_antimeridian_pole_ties_and_far_competitors(spark):
         ("near pole", 1): ("same", 1, 0.0), ("near pole", 2): ("pole", 1, -1.0), ("same", 1): ("near pole", 1, 0.0), ("same", 2): ("pole", 1, -1.0)}
     assert 2 < found["fiji", 1][1] < 3 and found["same", 1][1] == 0
     assert nearest_competitors(frame.where("false")).collect() == []
+
+
+def test_a_crowd_on_one_spot(spark):
+    """20,000 businesses at one address, which make 400 million pairs, and one some way off."""
+    crowd = spark.range(20_000).selectExpr("format_string('b%05d', id) business_id", "1d latitude", "2d longitude", "3d stars", "if(id % 2 = 0, 'Bar, Cafe', 'Bar') categories", "1L is_open")
+    far = spark.createDataFrame([("far", 1.5, 2.0, 4.0, "Cafe", 1)], COLUMNS)
+    found = {}
+    for r in nearest_competitors(crowd.unionByName(far), k=3).where("business_id in ('b00001', 'b00002', 'b19999', 'far')").orderBy("rank").collect():
+        found.setdefault(r.business_id, []).append((r.competitor_id, r.shared_categories))
+    assert found == {
+        "b00001": [("b00000", 1), ("b00002", 1), ("b00003", 1)], "b00002": [("b00000", 2), ("b00001", 1), ("b00003", 1)],
+        "b19999": [("b00000", 1), ("b00001", 1), ("b00002", 1)], "far": [("b00000", 1), ("b00002", 1), ("b00004", 1)]}
