@@ -2,50 +2,75 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizlens.functions.dates import day_of
-from bizlens.plans.landing import latest_per_key, valid_updates
+from bizlens.plans.landing import ORDER, valid_updates
 from bizlens.sources.landing import batch_date
 from bizlens.sources.raw import read_raw
-from bizlens.sources.snapshots import Snapshot, SnapshotTable, append_batch
+from bizlens.sources.snapshots import Snapshot, SnapshotTable, append_batch, replacing
 from bizlens.specs import RAW_REVIEW, REVIEW
 from bizlens.workspace import Workspace, cut_lineage
 
-#: Parts of a versioned table.  A new version rewrites only those that hold a changed or new review.
+#: Parts in which the whole of a versioned table is written.  A new version writes only its changed and new reviews.
 PARTS = 64
 VERSIONS_KEPT = 2
 
 
-def _part(parts: int) -> Column:
-    return F.pmod(F.xxhash64("review_id"), F.lit(parts)).cast("string")
+def _write(table: SnapshotTable, version: int, rows: DataFrame, parts: int) -> list[str]:
+    """Write ``rows`` as pieces of ``version``, in files of even size however few parts there are; returns the pieces' names."""
+    part = F.pmod(F.xxhash64("review_id"), F.lit(parts)).cast("string")
+    table.write_pieces(rows.withColumn("piece", F.concat(F.lit(f"{version}-"), part)).repartitionByRange("piece", "review_id"))
+    return sorted(f"{version}-{r.part}" for r in rows.select(part.alias("part")).distinct().collect())
 
 
-def _write(table: SnapshotTable, version: int, rows: DataFrame, parts: int) -> None:
-    """Write ``rows`` as pieces of ``version``, in files of even size however few parts there are."""
-    piece = F.concat(F.lit(f"{version}-"), _part(parts))
-    table.write_pieces(rows.withColumn("piece", piece).repartitionByRange("piece", "review_id"))
+def _digest(fields: list[str]) -> Column:
+    """128 bits that tell rows with different values apart, nulls included."""
+    values = [*fields, *[F.col(f).isNull() for f in fields]]
+    return F.struct(F.xxhash64(F.lit(0), *values), F.xxhash64(F.lit(1), *values))
 
 
-def add_version(table: SnapshotTable, batch: str, updates: DataFrame, parts: int = PARTS) -> None:
-    """Make the next version of a review table: ``updates`` (one row per review_id) replace or join its rows."""
-    last = table.snapshots()[-1]
-    version, fields = last.snapshot + 1, RAW_REVIEW.fieldNames()
-    old = table.read().select("review_id", F.struct(*fields).alias("old"))
-    new = updates.select("review_id", F.struct(*fields).alias("new"))
-    differing = cut_lineage(new.join(old, "review_id", "left").where(~F.col("new").eqNullSafe(F.col("old"))).select(
-        "new.*", F.col("old").isNull().alias("added"), _part(parts).alias("part")))
-    counts = {r.part: (r.added, r.n) for r in differing.groupBy("part").agg(F.count_if("added").alias("added"), F.count("*").alias("n")).collect()}
-    touched = [p for p in last.pieces if p.split("-")[1] in counts]
-    if counts:
-        kept = table.read_pieces(touched).join(differing.select("review_id"), "review_id", "left_anti")
-        _write(table, version, kept.unionByName(differing.select(*fields)), parts)
-    pieces = [p for p in last.pieces if p not in touched] + [f"{version}-{part}" for part in sorted(counts)]
-    added = sum(a for a, _ in counts.values())
-    written = table.read_pieces([f"{version}-{part}" for part in counts]).count()
-    table.commit(Snapshot(version, batch, pieces, added, sum(n for _, n in counts.values()) - added,
-                          last.row_count + added, last.rows_written + written, last.oldest))
+def changes_by_batch(stored: DataFrame, updates: DataFrame) -> DataFrame:
+    """The rows of ``updates`` (one per batch and review_id) that differ from the one before, with ``added`` where there is none.
+
+    All batches are compared at once, and of ``stored`` only ids and digests are shuffled.
+    """
+    digest = _digest(RAW_REVIEW.fieldNames())
+    old = stored.select("review_id", digest.alias("old"))
+    before = F.coalesce(F.lag("new").over(Window.partitionBy("review_id").orderBy("batch")), F.col("old"))
+    rows = updates.withColumn("new", digest).join(old, "review_id", "left").withColumn("before", before)
+    return rows.where(~F.col("new").eqNullSafe(F.col("before"))).withColumn("added", F.col("before").isNull()).drop("new", "old", "before")
+
+
+def add_version(table: SnapshotTable, batch: str, changes: DataFrame, parts: int = PARTS) -> None:
+    """Make the next version of a review table: ``changes`` (one row per review_id, with ``added``) replace or join its rows.
+
+    They are stored as a piece of their own.  Such pieces merge as digits carry in a binary counter, so that n versions
+    leave at most 1 + log2(n) of them, and once they hold more rows than the table did, the table is written whole.
+    """
+    made = table.snapshots()
+    last, fields = made[-1], RAW_REVIEW.fieldNames()
+    version, pieces = last.snapshot + 1, list(last.pieces)
+    added, count = changes.agg(F.count_if("added"), F.count("*")).first()
+    written = 0
+    if count:
+        merged, level, rows = [], 0, changes.select(*fields)
+        while pieces and "-by-" in pieces[-1] and int(pieces[-1].split("-")[1]) == level:
+            merged.insert(0, pieces.pop())
+            level += 1
+        if merged:
+            rows = table.read_pieces(merged).join(changes.select("review_id"), "review_id", "left_anti").select(*fields).unionByName(rows)
+        whole = max([int(p.split("-")[0]) for p in pieces if "-by-" not in p], default=-1)
+        if sum(s.rows_added + s.rows_changed for s in made if s.snapshot > whole) + count > sum(s.row_count for s in made if s.snapshot == whole):
+            kept = table.read_pieces([*pieces, *merged]).join(changes.select("review_id"), "review_id", "left_anti")
+            pieces = new = _write(table, version, kept.select(*fields).unionByName(changes.select(*fields)), parts)
+        else:
+            new = [replacing(version, level, "review_id")]
+            table.write_pieces(rows.withColumn("piece", F.lit(new[0])))
+            pieces += new
+        written = table.read_pieces(new).count()
+    table.commit(Snapshot(version, batch, pieces, added, count - added, last.row_count + added, last.rows_written + written, last.oldest))
 
 
 def keep_review_versions(table: SnapshotTable, review: DataFrame, lines: DataFrame, keep: int = VERSIONS_KEPT, parts: int = PARTS) -> DataFrame:
@@ -57,19 +82,21 @@ def keep_review_versions(table: SnapshotTable, review: DataFrame, lines: DataFra
     """
     spark = table.spark
     if not table.snapshots():
-        rows = review.select(*RAW_REVIEW.fieldNames()).dropDuplicates(["review_id"])
-        _write(table, 0, rows, parts)
-        pieces = [f"0-{r.part}" for r in review.select(_part(parts).alias("part")).distinct().collect()]
+        pieces = _write(table, 0, review.select(*RAW_REVIEW.fieldNames()).dropDuplicates(["review_id"]), parts)
         count = table.read_pieces(pieces).count()
         table.commit(Snapshot(0, None, pieces, count, 0, count, count, 0))
-    updates = cut_lineage(valid_updates(lines, REVIEW).withColumn("batch", batch_date(F.col("file_name"))).where("batch is not null"))
+    updates = valid_updates(lines, REVIEW).withColumn("batch", batch_date(F.col("file_name"))).where("batch is not null")
+    last = F.max_by(F.struct(*RAW_REVIEW.fieldNames()), F.struct(*ORDER)).alias("last")
+    updates = cut_lineage(updates.groupBy("batch", F.col("review_id").alias("id")).agg(last).select("batch", "last.*"))
     done = {s.batch for s in table.snapshots()}
     latest = max((b for b in done if b), default="")
-    for batch in sorted({str(r.batch) for r in updates.select("batch").distinct().collect()} - done):
-        if batch < latest:
-            raise ValueError(f"landing date {batch} comes after {latest} was merged")
-        own = updates.where(F.col("batch") == F.lit(batch).cast("date"))
-        add_version(table, batch, latest_per_key(own, "review_id", RAW_REVIEW.fieldNames()), parts)
+    coming = sorted({str(r.batch) for r in updates.select("batch").distinct().collect()} - done)
+    if coming and coming[0] < latest:
+        raise ValueError(f"landing date {coming[0]} comes after {latest} was merged")
+    if coming:
+        changes = cut_lineage(changes_by_batch(table.read(), updates.where(F.col("batch") >= F.lit(coming[0]).cast("date"))))
+        for batch in coming:
+            add_version(table, batch, changes.where(F.col("batch") == F.lit(batch).cast("date")), parts)
     table.keep_last(keep)
     report = []
     for made in (versions := table.snapshots()):

@@ -28,6 +28,11 @@ LOG = T.StructType([
 ])
 
 
+def replacing(snapshot: int, level: int, key: str) -> str:
+    """The name of a piece whose rows replace earlier ones with the same ``key``, or join them."""
+    return f"{snapshot}-{level}-by-{key}"
+
+
 @dataclass(frozen=True)
 class Snapshot:
     """One state of a table: the batch that made it, where its rows lie, and what was written for it."""
@@ -65,11 +70,22 @@ class SnapshotTable:
         return self.read_pieces(next(s.pieces for s in made if s.snapshot == snapshot))
 
     def read_pieces(self, pieces: Sequence[str]) -> DataFrame:
-        """The rows of some pieces.  Their files are fixed here, so a reader whose pieces are dropped fails instead of missing rows."""
+        """The rows of some pieces, oldest first.  Their files are fixed here, so a reader whose pieces are dropped fails instead of missing rows.
+
+        A piece made by ``replacing`` stands for the rows of all earlier pieces with the same keys.
+        """
         if not pieces:
             return self.spark.createDataFrame([], self.schema)
         root = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").where("col_name = 'Location' and data_type like '%/%'").first().data_type
-        return self.spark.read.schema(self.schema).parquet(*[f"{root}/piece={p}" for p in pieces])
+        later = [p for p in pieces if "-by-" in p]
+        files = lambda names: [f"{root}/piece={p}" for p in names]
+        plain = self.spark.read.schema(self.schema).parquet(*files(p for p in pieces if p not in later)) if len(later) < len(pieces) else None
+        if not later:
+            return plain
+        key, fields = later[0].split("-by-")[1], self.schema.fieldNames()
+        edits = self.spark.read.schema(T.StructType([*self.schema.fields, T.StructField("piece", T.StringType())])).option("basePath", root).parquet(*files(later))
+        edits = edits.groupBy(F.col(key).alias("edited")).agg(F.max_by(F.struct(*fields), F.split("piece", "-")[0].cast("int")).alias("row")).select("row.*")
+        return edits if plain is None else plain.join(edits.select(key), key, "left_anti").select(*fields).unionByName(edits)
 
     def write_pieces(self, rows: DataFrame) -> None:
         """Write ``rows`` as the pieces that their column ``piece`` names, replacing what a stopped run left there."""

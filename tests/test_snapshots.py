@@ -128,3 +128,20 @@ def test_review_versions(spark):
     late = spark.createDataFrame(landing([("2020-12-31", row("a", 1.0))]), lines.schema)
     with pytest.raises(ValueError):
         keep_review_versions(table, review, late)
+
+
+def test_versions_store_only_their_changes(spark):
+    """Made-up reviews: 16 dates that each change a few of 1,000 reviews write less than the table once more."""
+    row = lambda r, stars: {"review_id": str(r), "user_id": "u", "business_id": "b", "stars": stars, "date": None, "text": "t", "useful": 0, "funny": 0, "cool": 0}
+    review = spark.createDataFrame([tuple(row(i, 1.0).values()) for i in range(1_000)], RAW_REVIEW)
+    edits = [(f"2021-01-{day:02}", row(37 * i * day % 1_010, float(day))) for day in range(1, 17) for i in range(8)]
+    table = fresh(spark, RAW_REVIEW)
+    lines = spark.createDataFrame(landing(edits), "file_name string, line_no long, line string")
+    keep_review_versions(table, review, lines, keep=9, parts=3)
+    assert table.snapshots()[-1].rows_written < 2_000
+    for version, days in ((8, 8), (13, 13), (16, 16)):
+        assert rows(table.read(version)) == rows(upsert_reviews(review, lines.where(f"line_no < {8 * days}")))
+    many = spark.createDataFrame(landing([("2021-02-01", row(i, 9.0)) for i in range(1_005)]), lines.schema)
+    keep_review_versions(table, review, many, keep=2, parts=3)
+    assert rows(table.read()) == rows(upsert_reviews(review, lines.unionByName(many))) and len(table.snapshots()[-1].pieces) == 3
+    assert rows(table.read(16)) == rows(upsert_reviews(review, lines))
