@@ -46,6 +46,13 @@ def test_texts_without_traces_hold_no_notice():
         assert sum(not re.search(licenses.TRACES, p) for p in pairs) / len(pairs) < licenses.LEAST_OVERLAP, notice
 
 
+def test_every_text_teaches_what_is_no_notice(spark):
+    """Made-up lines: all that are judged are examples, except those that may be notices."""
+    lines = [f"Related terms of public work {i}" for i in range(1500)]
+    docs = spark.createDataFrame([*enumerate(lines), *((2000 + i, notice) for i, (_, _, notice) in enumerate(licenses.NOTICES))], "doc_id long, text string")
+    assert sorted(r.paragraph for r in licenses.other_lines(docs).collect()) == sorted(lines)
+
+
 GPL = """This program is free software: you can redistribute it and/or modify
 it under the terms of the GNU General Public License as published by
 the Free Software Foundation, either version 3 of the License, or
