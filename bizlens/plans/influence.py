@@ -12,20 +12,35 @@ from bizlens.sources.raw import read_raw
 from bizlens.workspace import cut_lineage
 
 
+def shared_places(edges: DataFrame, visits: DataFrame) -> DataFrame:
+    """(user_id, teller, business_id): what each user and each friend both visited, for ``edges`` (user_a, user_b).
+
+    Of two friends, the one with fewer businesses names them and the other's are looked up.  So a
+    user with many friends and many reviews doesn't send every review to every friend.
+    """
+    places = visits.where("user_id is not null").select("user_id", "business_id").distinct()
+    known = places.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+    a, b = (known.select(F.col("user_id").alias(f"user_{x}"), F.struct("n", "user_id").alias(x)) for x in "ab")
+    pairs = edges.join(a, "user_a").join(b, "user_b").select(F.least("a", "b")["user_id"].alias("user_id"), F.greatest("a", "b")["user_id"].alias("teller"))
+    theirs = places.select(F.col("user_id").alias("owner"), F.col("business_id").alias("place"))
+    both = pairs.join(places, "user_id").join(theirs, (F.col("owner") == F.col("teller")) & F.col("place").eqNullSafe(F.col("business_id")), "left_semi")
+    return both.select(F.inline(F.array(F.struct("user_id", "teller", "business_id"), F.struct(F.col("teller").alias("user_id"), F.col("user_id").alias("teller"), "business_id"))))
+
+
 def friend_led_reviews(users: DataFrame, review: DataFrame) -> DataFrame:
     """Each timed review with the author's friends who had reviewed the business before, and their mean stars.
 
-    Friends' reviews travel along the edges of the friend graph and meet the author's own in order of time.
-    Running sums then give each review what came strictly before it, so no two reviews are paired.
+    Only friends' reviews of businesses that the author reviewed too are brought to the author.  Running sums
+    in order of time then give each review what came strictly before it, so no two reviews are paired.
     """
     timed = review.dropDuplicates(["review_id"]).withColumn("ts", time_of("date")).where("ts is not null")
-    timed = timed.select("review_id", "user_id", "business_id", "ts", "stars", epoch_seconds(F.col("ts")).alias("second"))
-    edges = friend_edges(users).select("user_a", "user_b")
-    edges = edges.select(F.col("user_a").alias("user_id"), F.col("user_b").alias("reader")).unionByName(edges.select(F.col("user_b").alias("user_id"), F.col("user_a").alias("reader")))
+    timed = cut_lineage(timed.select("review_id", "user_id", "business_id", "ts", "stars", epoch_seconds(F.col("ts")).alias("second")))
     # A friend counts once, with the first of several reviews of one business.
     visit = Window.partitionBy("user_id", "business_id").orderBy("ts", "review_id")
-    told = timed.withColumn("first", (F.row_number().over(visit) == 1).cast("int")).join(edges, "user_id").select(
-        F.col("reader").alias("user_id"), "business_id", "second", "first", F.col("stars").alias("told_stars"))
+    tellers = timed.select(F.col("user_id").alias("friend"), F.col("business_id").alias("place"), "second", F.col("stars").alias("told_stars"),
+                           (F.row_number().over(visit) == 1).cast("int").alias("first"))
+    told = shared_places(friend_edges(users), timed).join(tellers, (F.col("friend") == F.col("teller")) & F.col("place").eqNullSafe(F.col("business_id"))) \
+        .select("user_id", "business_id", "second", "first", "told_stars")
     events = timed.unionByName(told, allowMissingColumns=True)
     before = Window.partitionBy("user_id", "business_id").orderBy("second").rangeBetween(Window.unboundedPreceding, -1)
     return events.select(
