@@ -19,6 +19,10 @@ from bizlens.sources.raw import read_raw
 from bizlens.workspace import cut_lineage
 
 
+#: Reviews whose words one task counts by business, so that its counts fit in little memory.
+REVIEWS_PER_TASK = 10_000
+
+
 def word_counts_by_stars(review: DataFrame) -> DataFrame:
     """Per whole star level and term: occurrences and reviews containing it."""
     r = distinct_reviews(review, "stars", "text").where(F.col("stars").isin(*STAR_LEVELS))
@@ -34,9 +38,13 @@ def run_word_counts_by_stars(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def business_keywords_tfidf(review: DataFrame, k: int = 10) -> DataFrame:
-    """Each business's top ``k`` review terms by tf * ln(N / df), score > 0."""
+    """Each business's top ``k`` review terms by tf * ln(N / df), score > 0.
+
+    Nearly every word of a review is a count of its own, so more reviews are dealt to more tasks, not to larger ones.
+    """
+    dealt = review.repartition(review.count() // REVIEWS_PER_TASK + 1, "review_id")
     terms = (
-        distinct_reviews(review, "business_id", "text")
+        distinct_reviews(dealt, "business_id", "text")
         .select("business_id", F.explode(tokens("text")).alias("term"))
         .groupBy("business_id", "term").agg(F.count(F.lit(1)).alias("occ"))
     )

@@ -133,3 +133,14 @@ def test_word_counts_keep_no_row_per_review_and_word(spark):
     assert {tuple(r) for r in counted.collect()} == {(5, "good", 3, 1), (5, "food", 2, 2), (1, "bad", 2, 1), (1, "food", 1, 1)}
     aggregates = [line for line in counted._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate [" in line]
     assert not any("review_id" in line and "term" in line for line in aggregates)
+
+
+def test_keyword_counts_are_dealt_to_more_tasks_as_reviews_grow(spark, monkeypatch):
+    monkeypatch.setattr(text, "REVIEWS_PER_TASK", 1)
+    review = spark.createDataFrame([("r1", "x", "warm soup"), ("r2", "x", "warm tea"), ("r3", "y", "warm bread"), ("r3", "y", "warm bread")],
+                                   "review_id string, business_id string, text string")
+    found = text.business_keywords_tfidf(review)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression [review_id" in plan and "], 5" in plan
+    assert [(r.business_id, r["rank"], r.term, round(r.score, 6)) for r in found.orderBy("business_id", "rank").collect()] == [
+        ("x", 1, "soup", round(math.log(2) / 4, 6)), ("x", 2, "tea", round(math.log(2) / 4, 6)), ("y", 1, "bread", round(math.log(2) / 2, 6))]
