Shuffle business keywords as counts per business

Symptom: business_keywords_tfidf shuffled over ten times its input, 649 MB for 60 MB of reviews.
Evidence: The word counts were made and shuffled twice, 10.3 million rows each time for 1.9 million different ones, because reviews of one business lay in many tasks and the uses of the counts needed different columns and rows.
Fix: Reviews without copies are dealt in order of business and review id before their words are counted, so repeated words are added up first and a busy business still spreads over tasks; all later steps read the same shuffled counts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1646 -> 784 s, shuffle 11.06 -> 3.60 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 0.54 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 269 -> 403 MB; at 6 GB of input CPU 8326 -> 3333 s, shuffle 68.47 -> 24.12 GB, spill 0.00 -> 0.00 GB, read 6.52 -> 3.26 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 277 -> 436 MB; with hot keys, at 1 GB of input CPU 1541 -> 809 s, shuffle 9.03 -> 3.54 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 0.54 GB, longest task 6 -> 16 s, peak JVM execution memory of a task 176 -> 403 MB.

@@ -40,22 +40,26 @@ def run_word_counts_by_stars(spark: SparkSession, folder: str) -> DataFrame:
 def business_keywords_tfidf(review: DataFrame, k: int = 10) -> DataFrame:
     """Each business's top ``k`` review terms by tf * ln(N / df), score > 0.
 
-    Nearly every word of a review is a count of its own, so more reviews are dealt to more tasks, not to larger ones.
+    More reviews are dealt to more tasks, not to larger ones.  Without copies, they are dealt again in order of business,
+    so that a business's repeated words are added up before they are shuffled; a busy business takes several tasks.
     """
-    dealt = review.repartition(review.count() // REVIEWS_PER_TASK + 1, "review_id")
+    tasks = review.count() // REVIEWS_PER_TASK + 1
+    dealt = review.repartition(tasks, "review_id")
     terms = (
-        distinct_reviews(dealt, "business_id", "text")
+        distinct_reviews(dealt, "business_id", "text").repartitionByRange(tasks, "business_id", "review_id")
         .select("business_id", F.explode(tokens("text")).alias("term"))
         .groupBy("business_id", "term").agg(F.count(F.lit(1)).alias("occ"))
     )
+    # All uses of the counts need the same columns and rows of them, so Spark makes and shuffles them once.
     lengths = terms.groupBy("business_id").agg(F.sum("occ").alias("len"))
-    df = terms.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    n_docs = lengths.agg(F.count(F.lit(1)).alias("n")).withColumn("k", F.lit(1))
+    df = terms.groupBy("term").agg(F.count_if(F.col("occ") > 0).alias("df"))
+    n_docs = lengths.agg(F.count_if(F.col("len") > 0).alias("n"))
+    score = (F.col("occ") / F.col("len")) * F.log(F.col("n") / F.col("df"))
     scored = (
-        terms.join(lengths, "business_id").join(df, "term")
-        .withColumn("k", F.lit(1)).join(F.broadcast(n_docs), "k")
-        .select("business_id", "term",
-                ((F.col("occ") / F.col("len")) * F.log(F.col("n") / F.col("df"))).alias("score"))
+        terms.withColumn("len", F.sum("occ").over(Window.partitionBy("business_id")))
+        .join(df, "term").crossJoin(F.broadcast(n_docs))
+        # Reviews of no business count as a document, but get no keywords.
+        .select("business_id", "term", F.when(F.col("business_id").isNotNull(), score).alias("score"))
         .where(F.col("score") > 0)
     )
     ranked = top_k_per_group(

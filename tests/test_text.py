@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -144,3 +145,18 @@ def test_keyword_counts_are_dealt_to_more_tasks_as_reviews_grow(spark, monkeypat
     assert "RepartitionByExpression [review_id" in plan and "], 5" in plan
     assert [(r.business_id, r["rank"], r.term, round(r.score, 6)) for r in found.orderBy("business_id", "rank").collect()] == [
         ("x", 1, "soup", round(math.log(2) / 4, 6)), ("x", 2, "tea", round(math.log(2) / 4, 6)), ("y", 1, "bread", round(math.log(2) / 2, 6))]
+
+
+def test_keyword_counts_are_made_and_shuffled_once(spark, monkeypatch):
+    monkeypatch.setattr(text, "REVIEWS_PER_TASK", 2)
+    # Made-up reviews: a copy, reviews of no business, and texts without words.
+    rows = [("r1", "x", "Warm soup, warm tea"), ("r1", "x", "Warm soup, warm tea"), ("r2", "x", "soup"), ("r3", "y", "warm bread"), ("r4", None, "bread cake"),
+            ("r5", None, "cake"), ("r6", "z", "?!"), ("r7", "w", None)]
+    found = text.business_keywords_tfidf(spark.createDataFrame(rows, "review_id string, business_id string, text string").repartition(2))
+    got = {(r.business_id, r["rank"], r.term, round(r.score, 9)) for r in found.collect()}
+    score = lambda occ, length, df: round(occ / length * math.log(3 / df), 9)
+    assert got == {("x", 1, "soup", score(2, 5, 1)), ("x", 2, "tea", score(1, 5, 1)), ("x", 3, "warm", score(2, 5, 2)),
+                   ("y", 1, "bread", score(1, 2, 2)), ("y", 2, "warm", score(1, 2, 2))}
+    final = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    shuffles = [line for line in final.splitlines() if re.search(r"Exchange hashpartitioning\(business_id#\d+, term#\d+", line)]
+    assert len([line for line in shuffles if "ReusedExchange" not in line]) == 1
