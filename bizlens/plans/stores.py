@@ -57,6 +57,18 @@ def break_off(df: DataFrame) -> DataFrame:
     return df.where(F.when(place >= most // 2, F.raise_error(F.lit(BROKEN_OFF)).cast("boolean")).otherwise(True))
 
 
+def _compare(df: DataFrame, times: int, back: DataFrame) -> DataFrame:
+    """The rows of ``back``, and how many rows it has too many or too few beside ``times`` copies of ``df``, as counts (kind, n).
+
+    Copies of a row are added up over both, so each is read and shuffled once.
+    """
+    sides = [rows.select(F.struct("*").alias("row"), F.lit(due).alias("due"), F.lit(read).alias("read"))
+             for rows, due, read in ((df, times, 0), (back, -1, 1))]
+    rows = reduce(DataFrame.union, sides).groupBy("row").agg(F.sum("due").alias("due"), F.sum("read").alias("read"))
+    found = rows.agg(F.sum("read").alias("after_repeat"), F.sum(F.abs("due")).alias("wrong"))
+    return found.na.fill(0).unpivot([], ["after_repeat", "wrong"], "kind", "n")
+
+
 def interrupted_store_append(spark: SparkSession, tables: Mapping[str, DataFrame], fmt: str,
                              options: Callable[[str], Mapping[str, str]]) -> DataFrame:
     """Rehearse a broken append: append each table, append it again but break off midway, then repeat that append.
@@ -68,23 +80,20 @@ def interrupted_store_append(spark: SparkSession, tables: Mapping[str, DataFrame
     """
     counts = {}
     for name, df in tables.items():
-        def rows_read(kind: str) -> DataFrame:
-            found = connector_view(spark, f"external_{name}", fmt, options(name)).count()
-            return spark.createDataFrame([(kind, found)], "kind string, n long")
+        def view() -> DataFrame:
+            return connector_view(spark, f"external_{name}", fmt, options(name))
 
         connector_append(df, fmt, options(name))
-        steps = [rows_read("first")]
+        steps = _count(view(), "first").collect()
         try:
             connector_append(break_off(df), fmt, options(name))
         except Exception as error:
             if BROKEN_OFF not in str(error):
                 raise
-        steps.append(rows_read("after_break"))
+        steps += _count(view(), "after_break").collect()
         connector_append(df, fmt, options(name))
-        steps.append(rows_read("after_repeat"))
-        back, whole = spark.table(f"external_{name}").select(*df.columns), df.unionByName(df)
-        wrong = whole.exceptAll(back).unionByName(back.exceptAll(whole))
-        counts[name] = [*steps, _count(wrong, "wrong")]
+        steps += _compare(df, 2, view().select(*df.columns)).collect()
+        counts[name] = [spark.createDataFrame(steps, "kind string, n long")]
     return _report(counts, ("first", "after_break", "after_repeat", "wrong"))
 
 

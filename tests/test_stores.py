@@ -79,3 +79,18 @@ def test_an_append_with_a_name_counts_once(spark, scratch):
     assert back.schema == rows.schema and back.count() == 10
     connector_append(rows.limit(0), "append_store", {"path": f"{scratch}/empty"})
     assert connector_view(spark, "appended", "append_store", {"path": f"{scratch}/empty"}).count() == 0
+
+
+def test_stored_rows_are_compared_in_one_reading(spark, scratch):
+    # Made-up rows: repeats, nulls beside empty texts, NaN, lists and nested fields.
+    schema = "name string, x double, ids array<int>, at struct<day: string>"
+    good, odd, bare = ("a", float("nan"), [1, None], ("mon",)), ("", 0.0, [], (None,)), (None, None, None, None)
+    table = spark.createDataFrame([good, good, odd, bare], schema)
+    whole = [good] * 4 + [odd] * 2 + [bare] * 2
+    for stored, wrong in ((whole, 0), (whole[1:], 1), ([*whole, odd, odd, ("b", 1.0, [], None)], 3), ([*whole[:-1], ("", None, None, None)], 2), ([], 8)):
+        spark.createDataFrame(stored, schema).write.parquet(path := f"{scratch}/{len(stored)}-{wrong}")
+        found = stores._compare(table, 2, spark.read.parquet(path))
+        assert {(r.kind, r.n) for r in found.collect()} == {("after_repeat", len(stored)), ("wrong", wrong)}
+        assert found._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 2
+    none = stores._compare(table.limit(0), 2, table.limit(0))
+    assert {(r.kind, r.n) for r in none.collect()} == {("after_repeat", 0), ("wrong", 0)}
