Shuffle whole rows once when tables are cleaned

Symptom: build_clean_tables shuffled 272 MB for 80 MB of tables.
Evidence: Whole reviews, texts included, were shuffled by number to find copies, and again by user id to find unknown users; at sizes where the business ids aren't broadcast, a third time by business id.
Fix: Unknown businesses and users are looked up with row numbers and ids only; whole rows are shuffled once, by their number, which spreads evenly, and meet all reasons there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 643 -> 591 s, shuffle 2.49 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.82 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 222 -> 187 MB; at 6 GB of input CPU 1728 -> 1608 s, shuffle 16.51 -> 10.13 GB, spill 0.00 -> 0.00 GB, read 4.90 -> 4.90 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 252 -> 252 MB; with hot keys, at 1 GB of input CPU 584 -> 607 s, shuffle 2.45 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 453 -> 187 MB.

@@ -36,22 +36,23 @@ def judge_rows(tables: Mapping[str, DataFrame], name: str) -> DataFrame:
     """The rows of a table as (row, reason): the first reason to leave them out, or null.
 
     Of copies one goes on to the other checks.  Copies are told apart by a number, so however often a
-    row repeats, no task gets all of its copies.
+    row repeats, no task gets all of its copies.  The checks look at ids alone and name rows by that number, so
+    whole rows are shuffled once, to meet their reasons.
     """
     df = tables[name].withColumn("date", plain_time(F.col("date"))) if name in DATED else tables[name]
     columns = [KEYS[name]] if name in KEYS else df.columns
     rows = cut_lineage(df.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number")))
     firsts = rows.select("row.*", "number").groupBy(*columns).agg(F.min("number").alias("number")).select("number", F.lit(True).alias("first"))
-    rows = rows.join(firsts, "number", "left")
+    judged = rows.join(firsts, "number", "left")
     reasons = [F.when(F.col("first").isNull(), "duplicates")]
-    for known, key, names in (("business", "business_id", OF_BUSINESSES), ("users", "user_id", OF_USERS)):
+    for known, key, names, reason in (("business", "business_id", OF_BUSINESSES, "orphan_business"), ("users", "user_id", OF_USERS, "orphan_user")):
         if name in names:
-            ids = tables[known].select(F.col(key).alias(key)).distinct().withColumn(f"has_{known}", F.lit(True))
-            rows = rows.withColumn(key, F.col(f"row.{key}")).join(ids, key, "left")
-            reasons.append(F.when(F.col(f"has_{known}").isNull(), "orphan_business" if known == "business" else "orphan_user"))
+            orphans = rows.select("number", f"row.{key}").join(tables[known].select(key), key, "left_anti")
+            judged = judged.join(orphans.select("number", F.lit(reason).alias(reason)), "number", "left")
+            reasons.append(F.col(reason))
     if name in DATED:
         reasons.append(F.when(F.col("row.date").isNotNull() & strict_time_of(F.col("row.date")).isNull(), "malformed_date"))
-    return rows.select("row", F.coalesce(*reasons).alias("reason"))
+    return judged.select("row", F.coalesce(*reasons).alias("reason"))
 
 
 def build_clean_tables(tables: Mapping[str, DataFrame], root: str) -> DataFrame:

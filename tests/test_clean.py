@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 
 from bizlens.plans import clean
@@ -42,3 +44,28 @@ def test_a_broken_run_is_not_published(spark, data_dir, scratch):
     with pytest.raises(Exception, match="made up"):
         clean.build_clean_tables({**tables, "photo": tables["photo"].selectExpr("*", "raise_error('made up for the test') as x")}, scratch)
     assert clean.read_clean_table(spark, scratch, "tip").count() == before
+
+
+def _nodes(plan):
+    yield plan
+    for i in range(plan.children().size()):
+        yield from _nodes(plan.children().apply(i))
+
+
+def test_whole_rows_are_shuffled_once(spark, data_dir):
+    # Made-up tips: a copy, and ids that are null or unknown; the known ids come twice.
+    tables = {"business": spark.createDataFrame([("b",), ("b",), (None,)], "business_id string"), "users": spark.createDataFrame([("u",), ("u",)], "user_id string")}
+    tips = [("u", "b", None), ("u", "b", None), (None, "b", None), ("u", None, None), (None, None, "junk"), ("x", "b", "junk"), ("u", "b", "junk")]
+    tables["tip"] = spark.createDataFrame(tips, "user_id string, business_id string, date string")
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        judged = clean.judge_rows(tables, "tip")
+        exchanges = [node.output().mkString(" ") for node in _nodes(judged._jdf.queryExecution().executedPlan().initialPlan()) if node.nodeName() == "Exchange"]
+        assert len([output for output in exchanges if "row#" in output]) == 1
+        found = Counter((*r.row, r.reason) for r in judged.collect())
+    finally:
+        spark.conf.set(limit, before)
+    assert found == Counter([("u", "b", None, None), ("u", "b", None, "duplicates"), (None, "b", None, "orphan_user"), ("u", None, None, "orphan_business"),
+                             (None, None, "junk", "orphan_business"), ("x", "b", "junk", "orphan_user"), ("u", "b", "junk", "malformed_date")])
