Add up business lengths where keywords are ranked

Symptom: With 3,029,700 reviews, business_keywords_tfidf shuffled its word counts by business, then by word, then by business again, and one task took 269 MB to sort the counts of a few common words.
Evidence: Lengths were added up before the join with the words' document counts, so the order by business was lost and made anew for the ranking.
Fix: Document counts are joined first; lengths are added up after that, in the same shuffle as the ranking.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1646 -> 784 s, shuffle 11.06 -> 3.60 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 0.54 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 269 -> 403 MB; at 6 GB of input CPU 8326 -> 3333 s, shuffle 68.47 -> 24.12 GB, spill 0.00 -> 0.00 GB, read 6.52 -> 3.26 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 277 -> 436 MB; with hot keys, at 1 GB of input CPU 1541 -> 809 s, shuffle 9.03 -> 3.54 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 0.54 GB, longest task 6 -> 16 s, peak JVM execution memory of a task 176 -> 403 MB.

@@ -56,8 +56,9 @@ def business_keywords_tfidf(review: DataFrame, k: int = 10) -> DataFrame:
     n_docs = lengths.agg(F.count_if(F.col("len") > 0).alias("n"))
     score = (F.col("occ") / F.col("len")) * F.log(F.col("n") / F.col("df"))
     scored = (
-        terms.withColumn("len", F.sum("occ").over(Window.partitionBy("business_id")))
-        .join(df, "term").crossJoin(F.broadcast(n_docs))
+        # Lengths are added up last, where the words of a business meet to be ranked.
+        terms.join(df, "term").crossJoin(F.broadcast(n_docs))
+        .withColumn("len", F.sum("occ").over(Window.partitionBy("business_id")))
         # Reviews of no business count as a document, but get no keywords.
         .select("business_id", "term", F.when(F.col("business_id").isNotNull(), score).alias("score"))
         .where(F.col("score") > 0)
