Join all reasons for orphans to the rows at once

Symptom: In build_clean_tables, the task that brings whole rows and their reasons together held more memory than before whole rows were shuffled only once, 139 MB against 111 MB.
Evidence: Unknown businesses and unknown users were joined to the rows one after the other, and each join keeps a sort buffer of its own.
Fix: Both are looked up in one pass over the ids and joined to the rows together.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 643 -> 591 s, shuffle 2.49 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.82 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 222 -> 187 MB; at 6 GB of input CPU 1728 -> 1608 s, shuffle 16.51 -> 10.13 GB, spill 0.00 -> 0.00 GB, read 4.90 -> 4.90 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 252 -> 252 MB; with hot keys, at 1 GB of input CPU 584 -> 607 s, shuffle 2.45 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 453 -> 187 MB.

@@ -45,11 +45,14 @@ def judge_rows(tables: Mapping[str, DataFrame], name: str) -> DataFrame:
     firsts = rows.select("row.*", "number").groupBy(*columns).agg(F.min("number").alias("number")).select("number", F.lit(True).alias("first"))
     judged = rows.join(firsts, "number", "left")
     reasons = [F.when(F.col("first").isNull(), "duplicates")]
-    for known, key, names, reason in (("business", "business_id", OF_BUSINESSES, "orphan_business"), ("users", "user_id", OF_USERS, "orphan_user")):
-        if name in names:
-            orphans = rows.select("number", f"row.{key}").join(tables[known].select(key), key, "left_anti")
-            judged = judged.join(orphans.select("number", F.lit(reason).alias(reason)), "number", "left")
-            reasons.append(F.col(reason))
+    checks = [check for check, names in ((("business", "business_id", "orphan_business"), OF_BUSINESSES), (("users", "user_id", "orphan_user"), OF_USERS)) if name in names]
+    if checks:
+        ids = rows.select("number", *[f"row.{key}" for _, key, _ in checks])
+        for known, key, _ in checks:
+            ids = ids.join(tables[known].select(key).distinct().withColumn(f"has_{known}", F.lit(True)), key, "left")
+        orphan = F.coalesce(*[F.when(F.col(f"has_{known}").isNull(), reason) for known, _, reason in checks])
+        judged = judged.join(ids.select("number", orphan.alias("orphan")).where("orphan is not null"), "number", "left")
+        reasons.append(F.col("orphan"))
     if name in DATED:
         reasons.append(F.when(F.col("row.date").isNotNull() & strict_time_of(F.col("row.date")).isNull(), "malformed_date"))
     return judged.select("row", F.coalesce(*reasons).alias("reason"))
